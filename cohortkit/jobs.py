@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.plans import corrections, reports, table_queries
 from cohortkit.plans.infection import SabCohort
 from cohortkit.sources.tables import ClinicalTables
 
@@ -163,3 +164,238 @@ def infection_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     """The flagship cohort: enriched hospital-acquired rows plus every community-acquired event."""
     cohort = open_cohort(spark, input_dir)
     return cohort.infection_cohort
+
+
+def table_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bedside readings by declared columns and types, extra columns ignored."""
+    return table_queries.table_scan(open_cohort(spark, input_dir))
+
+
+def inner_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admission time attached to each culture row by admission id."""
+    return table_queries.inner_join(open_cohort(spark, input_dir))
+
+
+def composite_key_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admission and discharge times attached to lab results by patient and admission."""
+    return table_queries.composite_key_join(open_cohort(spark, input_dir))
+
+
+def multiway_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Coded procedures chained to dictionary titles and their admission."""
+    return table_queries.multiway_join(open_cohort(spark, input_dir))
+
+
+def dictionary_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each lab result labelled with its item name and fluid."""
+    return table_queries.dictionary_join(open_cohort(spark, input_dir))
+
+
+def semi_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions with at least one positive S. aureus blood culture."""
+    return table_queries.semi_join(open_cohort(spark, input_dir))
+
+
+def anti_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions without any bedside reading."""
+    return table_queries.anti_join(open_cohort(spark, input_dir))
+
+
+def left_enrich(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every admission with optional culture and diagnosis-code evidence."""
+    return table_queries.left_enrich(open_cohort(spark, input_dir))
+
+
+def interval_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lab draws inside procedure intervals of the same admission."""
+    return table_queries.lab_procedure_overlap(open_cohort(spark, input_dir))
+
+
+def offset_window_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive cultures taken one to thirty days after admission began."""
+    return table_queries.offset_window_join(open_cohort(spark, input_dir))
+
+
+def proximity_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive cultures paired with procedures starting within 48 hours either way."""
+    return table_queries.proximity_join(open_cohort(spark, input_dir))
+
+
+def project_alias(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Culture columns renamed into the shape the cohort stages use."""
+    return table_queries.project_alias(open_cohort(spark, input_dir))
+
+
+def case_fold(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Specimen and organism text folded to lower case."""
+    return table_queries.case_fold(open_cohort(spark, input_dir))
+
+
+def like_contains(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Procedure titles flagged for surgery, procedure or operation substrings."""
+    return table_queries.like_contains(open_cohort(spark, input_dir))
+
+
+def to_date(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar date of each lab result."""
+    return table_queries.to_date(open_cohort(spark, input_dir))
+
+
+def date_add_sub(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Three-day calendar window either side of each culture's date."""
+    return table_queries.date_add_sub(open_cohort(spark, input_dir))
+
+
+def absolute_hour_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Signed and absolute hour boundaries between procedure start and end."""
+    return table_queries.absolute_hour_gap(open_cohort(spark, input_dir))
+
+
+def keywords_all(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Culture rows whose test name holds every keyword."""
+    return table_queries.keywords_all(open_cohort(spark, input_dir))
+
+
+def keywords_any(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Procedure codes whose title holds at least one keyword."""
+    return table_queries.keywords_any(open_cohort(spark, input_dir))
+
+
+def threshold_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lab results strictly below 0.5."""
+    return table_queries.threshold_filter(open_cohort(spark, input_dir))
+
+
+def null_test(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Culture rows missing the admission link or the exact time."""
+    return table_queries.null_test(open_cohort(spark, input_dir))
+
+
+def between_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions whose admission time falls in the year 2152."""
+    return table_queries.between_filter(open_cohort(spark, input_dir))
+
+
+def case_when(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each admission labelled Yes or No for a stay of at least seven days."""
+    return table_queries.case_when(open_cohort(spark, input_dir))
+
+
+def if_flag(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each admission records a death time."""
+    return table_queries.if_flag(open_cohort(spark, input_dir))
+
+
+def calendar_window_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive cultures paired with neutrophil counts within three calendar days."""
+    return table_queries.culture_neutrophil_window(open_cohort(spark, input_dir))
+
+
+def asof_forward_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Next later non-low neutrophil count after each low count time."""
+    return table_queries.neutrophil_recovery(open_cohort(spark, input_dir))
+
+
+def distinct_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bedside readings with exact repeated rows removed."""
+    return table_queries.distinct_rows(open_cohort(spark, input_dir))
+
+
+def group_min(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Earliest reading time of each item in each admission."""
+    return table_queries.group_min(open_cohort(spark, input_dir))
+
+
+def count_distinct(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct calendar days with a low neutrophil count per patient."""
+    return table_queries.count_distinct(open_cohort(spark, input_dir))
+
+
+def having_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions with three or more distinct positive S. aureus specimens."""
+    return table_queries.having_filter(open_cohort(spark, input_dir))
+
+
+def aggregate_expression(spark: SparkSession, input_dir: str) -> DataFrame:
+    """First and last bedside reading per admission and the minutes between."""
+    return table_queries.aggregate_expression(open_cohort(spark, input_dir))
+
+
+def first_value(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive culture rows stamped with the first culture time of their admission."""
+    return table_queries.first_value(open_cohort(spark, input_dir))
+
+
+def union_all(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Patient timeline of positive cultures and low neutrophil counts."""
+    return table_queries.union_all(open_cohort(spark, input_dir))
+
+
+def union_distinct(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions seen in bedside readings or timed procedures, each once."""
+    return table_queries.union_distinct(open_cohort(spark, input_dir))
+
+
+def datetime_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Minute and hour boundaries between admission and discharge."""
+    return table_queries.datetime_diff(open_cohort(spark, input_dir))
+
+
+def datetime_add(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admission time shifted by one and by thirty days."""
+    return table_queries.datetime_add(open_cohort(spark, input_dir))
+
+
+def onset_cutoff_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Early and late index-event counts for onset cutoffs of 24, 48 and 72 hours."""
+    return reports.onset_cutoff_sweep(open_cohort(spark, input_dir))
+
+
+def hypotension_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sustained low-pressure counts per systolic threshold and minimum duration."""
+    return reports.hypotension_threshold_sweep(open_cohort(spark, input_dir))
+
+
+def icd_code_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of labelled index events whose admission carries a listed diagnosis code."""
+    return reports.icd_code_agreement(open_cohort(spark, input_dir))
+
+
+def cohort_branch_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Row counts at each cohort stage, as a cross-check of a run."""
+    return reports.cohort_branch_counts(open_cohort(spark, input_dir))
+
+
+def duration_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sustained low-pressure durations."""
+    return reports.duration_quantiles_approx(open_cohort(spark, input_dir))
+
+
+def clinical_tables_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check the ten tables, write curated copies to a new folder, count rows per table."""
+    return reports.clinical_tables_load(open_cohort(spark, input_dir))
+
+
+def first_positive_culture(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: the single first positive culture per admission, labelled early or late."""
+    return corrections.first_positive_culture(open_cohort(spark, input_dir))
+
+
+def merged_hypotension_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: consecutive low readings merged into spells ending at the first normal reading."""
+    return corrections.merged_hypotension_episodes(open_cohort(spark, input_dir))
+
+
+def community_hypotension(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: community-acquired index events inside sustained low pressure."""
+    return corrections.community_hypotension(open_cohort(spark, input_dir))
+
+
+def post_discharge_onset(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: first positive culture within 48 hours after discharge, per admission."""
+    return corrections.post_discharge_onset(open_cohort(spark, input_dir))
+
+
+def neutropenia_unit_checked(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: neutropenia criterion with counts brought to one unit first."""
+    return corrections.neutropenia_unit_checked(open_cohort(spark, input_dir))
