@@ -363,3 +363,9 @@ WHERE l.test_date BETWEEN CAST(e.sab_time AS DATE) - 3 AND CAST(e.sab_time AS DA
 GROUP BY e.subject_id, e.hadm_id, e.sab_time
 HAVING count(DISTINCT l.test_date) >= 2
 """)
+
+CLINICAL_TABLES_LOAD = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in ("admissions", "microbiologyevents", "procedureevents", "d_items",
+                 "procedures_icd", "d_icd_procedures", "labevents", "d_labitems",
+                 "chartevents", "diagnoses_icd"))
