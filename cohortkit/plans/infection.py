@@ -69,6 +69,9 @@ COHORT_SCHEMA = T.StructType([
     T.StructField("sab_type", T.StringType()),
 ])
 
+# Dictionary tables: fixed-size lookups whose row counts bound every concept set.
+DICTIONARIES = ("d_items", "d_labitems", "d_icd_procedures")
+
 # Constants of a community-acquired cohort row; every other evidence column is NULL.
 COMMUNITY_ROW = {"presence_of_device": "No", "has_relevant_icd": False, "sab_type": COMMUNITY}
 
@@ -85,9 +88,9 @@ class SabCohort:
 
     def dictionary_rows(self, name: str) -> int:
         """Row count of a dictionary table: the proven bound of any concept set drawn
-        from it. Parquet answers it from file metadata."""
+        from it. The three dictionaries are counted together in one small job."""
         if name not in self._bounds:
-            self._bounds[name] = self.tables.table(name, []).count()
+            self._bounds.update(self.tables.row_counts(DICTIONARIES))
         return self._bounds[name]
 
     # -- index events ------------------------------------------------------------------
@@ -342,9 +345,11 @@ class SabCohort:
     def in_hypotension(self, index_keys: DataFrame) -> DataFrame:
         """Index keys inside a sustained spell and within their stay, one row per spell."""
         stays = self.tables.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"])
-        in_stay = (index_keys.select(*K).join(stays, ADMISSION, "inner")
-                   .filter(F.col("sab_time").between(F.col("admittime"), F.col("dischtime")))
-                   .select(*K))
+        keys = index_keys.select(*K)
+        # A semi-join only filters, so a repeated admissions row never repeats an event.
+        within = ((keys["subject_id"] == stays["subject_id"]) & (keys["hadm_id"] == stays["hadm_id"])
+                  & keys["sab_time"].between(stays["admittime"], stays["dischtime"]))
+        in_stay = keys.join(stays, within, "left_semi")
         spells = self.sustained_hypotension
         inside = (F.col("sab_time").between(F.col("low_time"), F.col("recovery_time"))
                   & (minute_boundaries("sab_time", "recovery_time")

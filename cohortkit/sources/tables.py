@@ -8,8 +8,10 @@ column, so Parquet reads only what a job uses and filters reach the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.sources.schemas import CLINICAL_TABLES, DECLARED, KNOWN, SchemaMismatch
 
@@ -56,13 +58,24 @@ class ClinicalTables:
         self.base_dir = base_dir
         self.frames = dict(frames or {})
 
+    def raw(self, name: str) -> DataFrame:
+        """The table as stored, read once: later selections share one file listing."""
+        if name not in self.frames:
+            if self.base_dir is None:
+                raise KeyError(f"no frame and no folder for table {name!r}")
+            self.frames[name] = self.spark.read.parquet(table_path(self.base_dir, name))
+        return self.frames[name]
+
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         columns = list(DECLARED[name] if columns is None else columns)
-        if name in self.frames:
-            return check_columns(self.frames[name], name, columns)
-        if self.base_dir is None:
-            raise KeyError(f"no frame and no folder for table {name!r}")
-        return load_table(self.spark, self.base_dir, name, columns)
+        return check_columns(self.raw(name), name, columns)
+
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """Row counts of several tables in one job (Parquet answers from file footers)."""
+        names = list(names)
+        parts = [self.raw(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+                 for n in names]
+        return {r.t: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in CLINICAL_TABLES:
