@@ -399,3 +399,18 @@ def post_discharge_onset(spark: SparkSession, input_dir: str) -> DataFrame:
 def neutropenia_unit_checked(spark: SparkSession, input_dir: str) -> DataFrame:
     """Opt-in: neutropenia criterion with counts brought to one unit first."""
     return corrections.neutropenia_unit_checked(open_cohort(spark, input_dir))
+
+
+def inline_code_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Usage of each listed diagnosis code, from an inline code table joined to diagnoses."""
+    return table_queries.listed_code_usage(open_cohort(spark, input_dir))
+
+
+def subquery_reuse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The shared index-event intermediate, labelled by onset branch."""
+    return table_queries.index_events(open_cohort(spark, input_dir))
+
+
+def multiply(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Onset hours and minutes of each placed positive culture and the late-onset flag."""
+    return table_queries.culture_onset(open_cohort(spark, input_dir))

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,11 +80,26 @@ COMMUNITY_ROW = {"presence_of_device": "No", "has_relevant_icd": False, "sab_typ
 class SabCohort:
     """The SAB phenotype over one set of clinical tables."""
 
-    def __init__(self, tables: ClinicalTables, params: PhenotypeParams = DEFAULT_PARAMS):
+    def __init__(self, tables: ClinicalTables, params: PhenotypeParams = DEFAULT_PARAMS,
+                 reuse_intermediates: bool = True):
         self.tables = tables
         self.params = params
+        self.reuse_intermediates = reuse_intermediates
         self._bounds: dict[str, int] = {}
 
+    def _reused(self, df: DataFrame) -> DataFrame:
+        """Keep a small intermediate that several stages read (memory, spilling to disk;
+        lost blocks are recomputed from lineage). Identical plans share one cache entry."""
+        if self.reuse_intermediates:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
+    def release(self) -> None:
+        """Drop the kept intermediates of this cohort."""
+        for name in ("index_events", "evidence"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # -- dictionary bounds -------------------------------------------------------------
 
     def dictionary_rows(self, name: str) -> int:
@@ -127,7 +143,10 @@ class SabCohort:
 
     @cached_property
     def index_events(self) -> DataFrame:
-        return self.onset_index()
+        """Both onset branches, at most two rows per admission. Every criterion, label
+        and report reads them, so they are kept after their first computation instead of
+        rescanning the cultures once per reader."""
+        return self._reused(self.onset_index())
 
     @cached_property
     def late_onset_index(self) -> DataFrame:
@@ -278,7 +297,7 @@ class SabCohort:
                  .unionByName(part(self.criterion_surgery, surgery=F.col("estimated_surgery_time")))
                  .unionByName(part(self.criterion_invasive, invasive=F.col("starttime")))
                  .unionByName(part(self.criterion_neutropenia, anc=F.col("low_anc_days"))))
-        return (parts.groupBy(*K).agg(
+        return self._reused(parts.groupBy(*K).agg(
             F.coalesce(F.bool_or("has_device"), F.lit(False)).alias("has_device"),
             F.min("surgery_min").alias("surgery_min"),
             F.min("invasive_min").alias("invasive_min"),

@@ -90,31 +90,48 @@ def icd_code_agreement(c: SabCohort) -> DataFrame:
 
 
 def cohort_branch_counts(c: SabCohort) -> DataFrame:
-    """Row counts at each stage of one run of the cohort, as a cross-check."""
-    both = (c.index_events.groupBy("hadm_id")
-            .agg(F.countDistinct("is_late").alias("kinds")).filter(F.col("kinds") == 2))
-    cohort = c.infection_cohort
-    stages: list[tuple[str, DataFrame]] = [
-        ("admissions", c.tables.table("admissions", ["hadm_id"])),
-        ("positive_cultures", c.positive_cultures(())),
-        ("late_index", c.late_onset_index),
-        ("early_index", c.early_onset_index),
-        ("both_kinds", both),
-        ("device", c.criterion_device.select(*K).distinct()),
-        ("surgery", c.criterion_surgery.select(*K).distinct()),
-        ("invasive", c.criterion_invasive.select(*K).distinct()),
-        ("neutropenia", c.criterion_neutropenia),
-        ("early_with_criteria", c.early_with_criteria),
-        ("community_acquired", c.community_acquired),
-        ("hospital_acquired", c.hospital_acquired),
-        ("index_in_hypotension", c.hypotension_at_index.select(*K).distinct()),
-        ("hospital_rows", c.hospital_cohort_enriched),
-        ("rows_with_icd", cohort.filter(F.col("has_relevant_icd"))),
-        ("final_rows", cohort),
+    """Row counts at each stage of one run of the cohort, as a cross-check.
+
+    Stages are counted where they are one row per key: index events by onset, the
+    criteria from the one-row-per-event evidence table, and the cohort rows by label, so
+    the report needs a few small aggregations rather than one pipeline per quantity.
+    Community-acquired events are counted as the cohort's community rows.
+    """
+    one = F.lit(1)
+    per_adm = c.index_events.groupBy("hadm_id").agg(
+        F.count(F.when(F.col("is_late"), one)).alias("late"),
+        F.count(F.when(~F.col("is_late"), one)).alias("early"))
+    index = per_adm.agg(
+        F.sum("late").alias("late_index"), F.sum("early").alias("early_index"),
+        F.count(F.when((F.col("late") > 0) & (F.col("early") > 0), one)).alias("both_kinds"))
+    evidence = c.evidence.agg(
+        F.count(F.when(F.col("has_device"), one)).alias("device"),
+        F.count("surgery_min").alias("surgery"),
+        F.count("invasive_min").alias("invasive"),
+        F.count("low_anc_days").alias("neutropenia"),
+        F.count(one).alias("early_with_criteria"))
+    ha = F.col("sab_type") == HOSPITAL
+    cohort = c.infection_cohort.agg(
+        F.count(F.when(~ha, one)).alias("community_acquired"),
+        F.count_distinct(F.when(ha, F.struct(*K))).alias("index_in_hypotension"),
+        F.count(F.when(ha, one)).alias("hospital_rows"),
+        F.count(F.when(F.col("has_relevant_icd"), one)).alias("rows_with_icd"),
+        F.count(one).alias("final_rows"))
+    admissions = c.tables.table("admissions", ["hadm_id"]).agg(F.count(one).alias("admissions"))
+    cultures = c.positive_cultures(()).agg(F.count(one).alias("positive_cultures"))
+    hospital = c.hospital_acquired.agg(F.count(one).alias("hospital_acquired"))
+    parts = [
+        (admissions, ["admissions"]),
+        (cultures, ["positive_cultures"]),
+        (index, ["late_index", "early_index", "both_kinds"]),
+        (evidence, ["device", "surgery", "invasive", "neutropenia", "early_with_criteria"]),
+        (hospital, ["hospital_acquired"]),
+        (cohort, ["community_acquired", "index_in_hypotension", "hospital_rows",
+                  "rows_with_icd", "final_rows"]),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("quantity"), "n")
-             for name, df in stages]
-    return reduce(DataFrame.unionByName, parts)
+    stacked = [_stack(df, [(f"'{q}'", f"CAST(coalesce({q}, 0) AS BIGINT)") for q in names],
+                      ["quantity", "n"]) for df, names in parts]
+    return reduce(DataFrame.unionByName, stacked)
 
 
 def duration_quantiles_approx(c: SabCohort, quantiles=DURATION_QUANTILES,

@@ -13,14 +13,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import contains_all, contains_any, fold_case
+from cohortkit.functions.text import contains_all, fold_case
 from cohortkit.functions.timeops import (
     add_days,
     calendar_date,
     hour_boundaries,
     minute_boundaries,
 )
-from cohortkit.operators.concepts import bounded_broadcast, keyword_filter
+from cohortkit.operators.concepts import (
+    bounded_broadcast,
+    code_list_predicate,
+    inline_code_table,
+    keyword_filter,
+)
 from cohortkit.operators.temporal import (
     calendar_window_join,
     hour_band_join,
@@ -317,3 +322,40 @@ def datetime_add(c: SabCohort) -> DataFrame:
     return adm.select("hadm_id", add_days("admittime", 1).alias("plus_1_day"),
                       add_days("admittime", 30).alias("plus_30_days"))
 
+
+
+def listed_code_usage(c: SabCohort) -> DataFrame:
+    """Each listed diagnosis code (an inline code table) with the number of diagnosis rows
+    and of admissions coded with it exactly; codes never used show zeros."""
+    codes = inline_code_table(c.tables.spark, c.params.diagnosis_codes)
+    dx = c.tables.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"])
+    used = (dx.filter(code_list_predicate("icd_code", "icd_version", c.params.diagnosis_codes))
+            .groupBy("icd_code", "icd_version")
+            .agg(F.count(F.lit(1)).alias("diagnosis_rows"),
+                 F.count_distinct("subject_id", "hadm_id").alias("admissions")))
+    return (codes.join(used, ["icd_code", "icd_version"], "left")
+            .select("icd_code", "icd_version",
+                    F.coalesce(F.col("diagnosis_rows"), F.lit(0)).cast("long").alias("diagnosis_rows"),
+                    F.coalesce(F.col("admissions"), F.lit(0)).cast("long").alias("admissions")))
+
+
+def index_events(c: SabCohort) -> DataFrame:
+    """The shared intermediate every criterion, label and report reads: both onset
+    branches' first cultures per admission, with the branch as a label."""
+    return c.index_events.select(
+        "subject_id", "hadm_id", "sab_time", "admittime",
+        F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit("early")).alias("onset"))
+
+
+def culture_onset(c: SabCohort) -> DataFrame:
+    """Onset of each placed positive culture in hour and in minute boundaries, and
+    whether it is late: more minutes than the cutoff in hours times sixty."""
+    cutoff_hours = c.params.onset_cutoff_min // 60
+    cultures = c.positive_cultures().filter(F.col("hadm_id").isNotNull())
+    adm = c.tables.table("admissions", ["hadm_id", "admittime"])
+    timed = cultures.join(adm, "hadm_id", "inner")
+    minutes = minute_boundaries("admittime", "sab_time")
+    return timed.select("microevent_id", "hadm_id",
+                        hour_boundaries("admittime", "sab_time").alias("onset_hours"),
+                        minutes.alias("onset_min"),
+                        (minutes > F.lit(cutoff_hours) * F.lit(60)).alias("is_late"))

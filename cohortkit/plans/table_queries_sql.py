@@ -369,3 +369,28 @@ CLINICAL_TABLES_LOAD = "\nUNION ALL\n".join(
     for name in ("admissions", "microbiologyevents", "procedureevents", "d_items",
                  "procedures_icd", "d_icd_procedures", "labevents", "d_labitems",
                  "chartevents", "diagnoses_icd"))
+
+INLINE_CODE_TABLE = """
+WITH codes(icd_code, icd_version) AS (
+    VALUES ('A410', 10), ('B956', 10), ('P362', 10), ('R788', 10)
+)
+SELECT c.icd_code, CAST(c.icd_version AS BIGINT) AS icd_version,
+       (SELECT count(*) FROM diagnoses_icd d
+         WHERE d.icd_code = c.icd_code AND d.icd_version = c.icd_version) AS diagnosis_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT subject_id, hadm_id FROM diagnoses_icd d
+         WHERE d.icd_code = c.icd_code AND d.icd_version = c.icd_version)) AS admissions
+FROM codes c
+"""
+
+SUBQUERY_REUSE = _over_cohort("""
+SELECT subject_id, hadm_id, sab_time, admittime, 'late' AS onset FROM late_idx
+UNION ALL
+SELECT subject_id, hadm_id, sab_time, admittime, 'early' AS onset FROM early_idx
+""")
+
+MULTIPLY = _over_cohort("""
+SELECT p.microevent_id, p.hadm_id, date_diff('hour', a.admittime, p.sab_time) AS onset_hours,
+       date_diff('minute', a.admittime, p.sab_time) AS onset_min,
+       date_diff('minute', a.admittime, p.sab_time) > 48 * 60 AS is_late
+FROM pos p JOIN admissions a ON a.hadm_id = p.hadm_id
+""")

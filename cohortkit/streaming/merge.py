@@ -74,7 +74,8 @@ class CohortStore:
             return None
         for name, df in frames.items():
             self.inputs[name].append(check_columns(df, name, declared_struct(name).names), batch_id)
-        recomputed = SabCohort(self.received(), self.params).infection_cohort
+        cohort = SabCohort(self.received(), self.params)
+        recomputed = cohort.infection_cohort
         classified = classify_changes(self.cohort.read(), recomputed, MERGE_KEY).persist()
         try:
             merged = classified.filter(F.col("change") != "delete").drop("change")
@@ -89,6 +90,7 @@ class CohortStore:
             self.changes.append(batch_id, folder)
         finally:
             classified.unpersist()
+            cohort.release()
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(folder)
 
     def read(self) -> DataFrame:

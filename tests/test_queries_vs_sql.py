@@ -58,6 +58,9 @@ QUERIES = [
     "community_hypotension",
     "post_discharge_onset",
     "neutropenia_unit_checked",
+    "inline_code_table",
+    "subquery_reuse",
+    "multiply",
 ]
 
 
