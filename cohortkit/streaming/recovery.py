@@ -24,12 +24,17 @@ from cohortkit.streaming.store import AppendTable, SnapshotTable
 
 ADMISSION = ["subject_id", "hadm_id"]
 
+# The point store is split into this many folders by a hash of the admission, so a batch
+# rereads only the folders of the admissions it touched.
+STORE_BUCKETS = 256
+
 POINT_SCHEMA = T.StructType([
     T.StructField("subject_id", T.LongType()),
     T.StructField("hadm_id", T.LongType()),
     T.StructField("charttime", T.TimestampNTZType()),
     T.StructField("has_low", T.BooleanType()),
     T.StructField("has_normal", T.BooleanType()),
+    T.StructField("adm_bucket", T.IntegerType()),
 ])
 
 RECOVERY_SCHEMA = T.StructType([
@@ -54,8 +59,10 @@ def systolic_points(readings: DataFrame, systolic_items: DataFrame, items_bound:
     kept = (readings.join(bounded_broadcast(systolic_items, items_bound), "itemid", "left_semi")
             .filter(F.col("valuenum").isNotNull() & F.col("charttime").isNotNull()))
     low = F.col("valuenum") < F.lit(params.low_systolic_below)
+    bucket = F.pmod(F.xxhash64(*ADMISSION), F.lit(STORE_BUCKETS)).cast("int")
     return kept.groupBy(*ADMISSION, "charttime").agg(
-        F.bool_or(low).alias("has_low"), F.bool_or(~low).alias("has_normal"))
+        F.bool_or(low).alias("has_low"), F.bool_or(~low).alias("has_normal"),
+    ).withColumn("adm_bucket", bucket)
 
 
 def recovery_for(points: DataFrame, params: PhenotypeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -69,7 +76,7 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
                    items_bound: int, store_root: str, output_root: str,
                    params: PhenotypeParams = DEFAULT_PARAMS) -> None:
     """Fold one batch of readings into the store and refresh the touched admissions."""
-    store = AppendTable(spark, f"{store_root}/points", POINT_SCHEMA)
+    store = AppendTable(spark, f"{store_root}/points", POINT_SCHEMA, partition_by="adm_bucket")
     result = SnapshotTable(spark, output_root, RECOVERY_SCHEMA)
     if result.log.applied(batch_id):
         return
@@ -78,7 +85,10 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
     try:
         store.append(batch_points, batch_id)
         touched = batch_points.select(*ADMISSION).distinct()
-        points = store.read().join(touched, ADMISSION, "left_semi")
+        # At most STORE_BUCKETS small integers: the folders this batch can affect.
+        buckets = [r.adm_bucket for r in batch_points.select("adm_bucket").distinct().collect()]
+        points = (store.read().filter(F.col("adm_bucket").isin(buckets))
+                  .join(touched, ADMISSION, "left_semi"))
         refreshed = recovery_for(points, params)
         kept = result.read().join(touched, ADMISSION, "left_anti")
         result.commit(kept.unionByName(refreshed), batch_id)

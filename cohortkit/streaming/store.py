@@ -77,23 +77,36 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """Rows accumulated batch by batch; only committed batches are visible."""
+    """Rows accumulated batch by batch under one folder; only committed batches count.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    Each batch is appended under root/rows in folders `[<partition_by>=v/]attempt=<id>/`
+    and becomes visible when its attempt id is committed to the log, so a batch that
+    failed midway, or ran twice, never shows. With `partition_by`, a reader filtering
+    on that column lists and reads only the matching folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_by: str | None = None):
         self.spark = spark
         self.schema = schema
+        self.partition_by = partition_by
         self.log = CommitLog(spark, root)
+        self.rows = f"{self.log.root}/rows"
 
     def read(self) -> DataFrame:
-        paths = [p for _, p in self.log.records()]
-        if not paths:
+        attempts = [p for _, p in self.log.records()]
+        if not attempts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = T.StructType(self.schema.fields + [T.StructField("attempt", T.StringType())])
+        return (self.spark.read.schema(stored).parquet(self.rows)
+                .filter(F.col("attempt").isin(attempts)).drop("attempt"))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         if self.log.applied(batch_id):
             return
-        folder = self.log.new_folder(batch_id, "rows")
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(folder)
-        self.log.append(batch_id, folder)
+        attempt = f"{int(batch_id):012d}-{uuid.uuid4().hex}"
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        folders = [self.partition_by, "attempt"] if self.partition_by else ["attempt"]
+        (df.select(*columns, F.lit(attempt).alias("attempt")).write
+         .partitionBy(*folders).mode("append").parquet(self.rows))
+        self.log.append(batch_id, attempt)
