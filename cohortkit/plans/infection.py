@@ -81,10 +81,14 @@ class SabCohort:
     """The SAB phenotype over one set of clinical tables."""
 
     def __init__(self, tables: ClinicalTables, params: PhenotypeParams = DEFAULT_PARAMS,
-                 reuse_intermediates: bool = True):
+                 reuse_intermediates: bool = True, device_items: DataFrame | None = None):
+        """device_items, when given, replaces the device concept set; it lets a run over
+        a subset of patients keep device status, which belongs to the item, from all
+        procedure rows."""
         self.tables = tables
         self.params = params
         self.reuse_intermediates = reuse_intermediates
+        self._device_items = device_items
         self._bounds: dict[str, int] = {}
 
     def _reused(self, df: DataFrame) -> DataFrame:
@@ -163,6 +167,8 @@ class SabCohort:
     @cached_property
     def device_concepts(self) -> DataFrame:
         """Items ever recorded under a device order category and present in d_items."""
+        if self._device_items is not None:
+            return self._device_items
         events = self.tables.table("procedureevents", ["itemid", "ordercategoryname"])
         items = keyword_concepts(events, "itemid", "ordercategoryname",
                                  any_of=self.params.device_category_words)

@@ -52,8 +52,20 @@ def classify_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFram
     return joined.select(*pick, change.alias("change"))
 
 
+# Dictionaries can change any patient's rows; every other table carries the patient.
+GLOBAL_TABLES = ("d_items", "d_labitems", "d_icd_procedures")
+
+
 class CohortStore:
-    """The stored cohort and the accumulated inputs behind it, under one root folder."""
+    """The stored cohort and the accumulated inputs behind it, under one root folder.
+
+    Every cohort row belongs to one culture patient (its subject_id). A batch without
+    dictionary rows can only change the rows of the patients it touches: its own rows'
+    patients, patients whose cultures point at an admission in the batch, and, when a
+    procedure row makes an item a device for the first time, patients with procedures of
+    that item. Those patients are recomputed from their own rows and merged; the rest of
+    the stored table is carried over. A batch with dictionary rows recomputes everyone.
+    """
 
     def __init__(self, spark: SparkSession, root: str, params: PhenotypeParams = DEFAULT_PARAMS):
         self.spark = spark
@@ -67,6 +79,52 @@ class CohortStore:
     def received(self) -> ClinicalTables:
         return ClinicalTables(self.spark, frames={n: t.read() for n, t in self.inputs.items()})
 
+    def _device_items(self, tables: ClinicalTables) -> DataFrame:
+        return SabCohort(tables, self.params, reuse_intermediates=False).device_concepts
+
+    def affected_patients(self, batch_id: int, frames: dict[str, DataFrame],
+                          received: ClinicalTables) -> DataFrame | None:
+        """Distinct subject_id whose rows the batch can change; None for all patients."""
+        if any(name in frames and not frames[name].isEmpty() for name in GLOBAL_TABLES):
+            return None
+        facts = [name for name in frames if name not in GLOBAL_TABLES]
+        if any(not frames[n].filter(F.col("subject_id").isNull()).isEmpty() for n in facts):
+            return None
+        parts = [frames[n].select("subject_id") for n in facts]
+        if "admissions" in frames:
+            linked = received.table("microbiologyevents").join(
+                frames["admissions"].select("hadm_id").distinct(), "hadm_id", "left_semi")
+            parts.append(linked.select("subject_id"))
+        if "procedureevents" in frames:
+            # Items that were no device before this batch (judged from earlier batches
+            # only, so a replayed batch finds the same ones) but are one now.
+            before = ClinicalTables(self.spark, frames={
+                "procedureevents": self.inputs["procedureevents"].read(before_batch=batch_id),
+                **{n: received.raw(n) for n in GLOBAL_TABLES}})
+            new_items = self._device_items(received).join(
+                self._device_items(before), "itemid", "left_anti")
+            holders = received.table("procedureevents").join(new_items, "itemid", "left_semi")
+            parts.append(holders.select("subject_id"))
+        if not parts:
+            return self.spark.createDataFrame([], "subject_id long")
+        return reduce(DataFrame.unionByName, parts).filter(F.col("subject_id").isNotNull()).distinct()
+
+    def restricted(self, received: ClinicalTables, patients: DataFrame) -> SabCohort:
+        """The cohort over the given patients' rows; device status still comes from all
+        procedure rows, and admissions also by the admission ids their cultures name."""
+        frames = {n: received.raw(n) for n in GLOBAL_TABLES}
+        for name in CLINICAL_TABLES:
+            if name not in GLOBAL_TABLES and name != "admissions":
+                frames[name] = received.raw(name).join(patients, "subject_id", "left_semi")
+        named = frames["microbiologyevents"].select("hadm_id").distinct().withColumn("_named", F.lit(True))
+        mine = patients.withColumn("_mine", F.lit(True))
+        frames["admissions"] = (received.raw("admissions").join(mine, "subject_id", "left")
+                                .join(named, "hadm_id", "left")
+                                .filter(F.col("_mine") | F.col("_named"))
+                                .select(*declared_struct("admissions").names))
+        return SabCohort(ClinicalTables(self.spark, frames=frames), self.params,
+                         device_items=self._device_items(received))
+
     def apply(self, batch_id: int, frames: dict[str, DataFrame]) -> DataFrame | None:
         """Merge one batch of input rows; returns its change counts, or None when the
         batch was applied before (a restart replaying it)."""
@@ -74,12 +132,22 @@ class CohortStore:
             return None
         for name, df in frames.items():
             self.inputs[name].append(check_columns(df, name, declared_struct(name).names), batch_id)
-        cohort = SabCohort(self.received(), self.params)
-        recomputed = cohort.infection_cohort
-        classified = classify_changes(self.cohort.read(), recomputed, MERGE_KEY).persist()
+        received = self.received()
+        patients = self.affected_patients(batch_id, frames, received)
+        stored = self.cohort.read()
+        if patients is None:
+            cohort = SabCohort(received, self.params)
+            carried = stored.limit(0)
+            touched = stored
+        else:
+            patients = patients.persist()
+            cohort = self.restricted(received, patients)
+            carried = stored.join(patients, "subject_id", "left_anti")
+            touched = stored.join(patients, "subject_id", "left_semi")
+        classified = classify_changes(touched, cohort.infection_cohort, MERGE_KEY).persist()
         try:
-            merged = classified.filter(F.col("change") != "delete").drop("change")
-            self.cohort.commit(merged, batch_id)
+            kept = classified.filter(F.col("change") != "delete").drop("change")
+            self.cohort.commit(carried.unionByName(kept), batch_id)
             counts = classified.agg(
                 F.lit(int(batch_id)).cast("long").alias("batch_id"),
                 F.count(F.when(F.col("change") == "insert", 1)).alias("inserted"),
@@ -91,6 +159,8 @@ class CohortStore:
         finally:
             classified.unpersist()
             cohort.release()
+            if patients is not None:
+                patients.unpersist()
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(folder)
 
     def read(self) -> DataFrame:

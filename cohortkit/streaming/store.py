@@ -93,8 +93,9 @@ class AppendTable:
         self.log = CommitLog(spark, root)
         self.rows = f"{self.log.root}/rows"
 
-    def read(self) -> DataFrame:
-        attempts = [p for _, p in self.log.records()]
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """Rows of all committed batches, or only of those numbered below before_batch."""
+        attempts = [p for b, p in self.log.records() if before_batch is None or b < before_batch]
         if not attempts:
             return self.spark.createDataFrame([], self.schema)
         stored = T.StructType(self.schema.fields + [T.StructField("attempt", T.StringType())])

@@ -91,3 +91,23 @@ def test_merge_moves_an_event_from_community_to_hospital(spark):
     assert (counts.inserted, counts.deleted) == (1, 1)
     assert store.apply(1, second) is None
     assert store.read().filter(F.col("sab_type") == "Hospital-Acquired").count() == 1
+
+
+def test_merge_new_device_item_reaches_other_patients(spark):
+    store = CohortStore(spark, fresh(spark, "merge-device"))
+
+    def frames(**rows):
+        return {name: spark.createDataFrame(r, declared_struct(name)) for name, r in rows.items()}
+
+    store.apply(0, frames(
+        admissions=[(2, 12, t(10, 0), t(20, 0)), (3, 13, t(10, 0), t(20, 0))],
+        microbiologyevents=[(2, 12, t(10, 12), "BLOOD CULTURE", "STAPH AUREUS")],
+        d_items=[(5, "Tunnelled Line"), (200, "Arterial Blood Pressure systolic")],
+        procedureevents=[(2, 12, 5, t(10, 6), t(10, 18), "Procedures")],
+    ))
+    assert [r.sab_type for r in store.read().collect()] == ["Community-Acquired"]
+    # Patient 3's row files item 5 under a device category: item 5 becomes a device,
+    # so patient 2's culture now meets the device criterion and leaves the community set.
+    counts = store.apply(1, frames(procedureevents=[(3, 13, 5, t(11, 0), t(11, 2), "Dialysis")]))
+    assert counts.collect()[0].deleted == 1
+    assert store.read().count() == 0
