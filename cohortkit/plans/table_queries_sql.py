@@ -285,18 +285,6 @@ UNION ALL SELECT 'rows_with_icd', (SELECT count(*) FROM cohort WHERE has_relevan
 UNION ALL SELECT 'final_rows', (SELECT count(*) FROM cohort)
 """)
 
-DURATION_QUANTILES_APPROX = _over_cohort("""
-, ranked AS (
-    SELECT duration_min, row_number() OVER (ORDER BY duration_min) AS rk,
-           count(*) OVER () AS n
-    FROM sustained
-)
-, qs(quantile) AS (VALUES (0.5::DOUBLE), (0.9::DOUBLE), (0.99::DOUBLE))
-SELECT q.quantile,
-       (SELECT r.duration_min FROM ranked r WHERE r.rk = ceil(q.quantile * r.n)) AS duration_min
-FROM qs q
-""")
-
 # -- opt-in variants -----------------------------------------------------------------
 
 FIRST_POSITIVE_CULTURE = _over_cohort("""

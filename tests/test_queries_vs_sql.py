@@ -52,7 +52,6 @@ QUERIES = [
     "hypotension_threshold_sweep",
     "icd_code_agreement",
     "cohort_branch_counts",
-    "duration_quantiles_approx",
     "first_positive_culture",
     "merged_hypotension_episodes",
     "community_hypotension",
@@ -77,3 +76,22 @@ def test_query_matches_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, con, getattr(table_queries_sql, name.upper()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_duration_quantiles_within_rank_tolerance(spark, root, scale):
+    """Each reported duration is a real duration whose rank lies within 1% of n of the
+    exact rank ceil(q * n)."""
+    import math
+
+    folder = f"{root}/{scale}"
+    durations = sorted(r.duration_min for r in jobs.sustained_hypotension(spark, folder).collect())
+    n = len(durations)
+    for row in jobs.duration_quantiles_approx(spark, folder).collect():
+        if n == 0:
+            assert row.duration_min is None
+            continue
+        exact = math.ceil(row.quantile * n)
+        ranks = [i + 1 for i, d in enumerate(durations) if d == row.duration_min]
+        assert ranks, row
+        assert min(abs(r - exact) for r in ranks) <= 0.01 * n
