@@ -113,3 +113,31 @@ def test_calendar_window_join_matches_brute_force(spark):
     want = sorted((lid, rid, (b.date() - a.date()).days) for lid, k, a in left
                   for rid, k2, b in right if k == k2 and abs((b.date() - a.date()).days) <= 3)
     assert got == want
+
+
+def test_next_later_time_property(spark):
+    """Generated timelines (made up for the test): the bucketed as-of equals the theta
+    join with MIN for any bucket width, ties and repeated rows included."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from([1, 1, 1, 2]), st.integers(0, 400),
+                    st.sampled_from([90.0, 100.0, 110.0]))
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, max_size=40), st.sampled_from([1, 3, 48]))
+    def check(rows, bucket_hours):
+        events = [(k, BASE + dt.timedelta(minutes=15 * m), v) for k, m, v in rows]
+        df = spark.createDataFrame(events, SCHEMA)
+        got = {(r.k, r.t): r.next_time for r in next_later_time(
+            df, ["k"], "t", F.col("v") < 100, F.col("v") >= 100,
+            bucket_hours=bucket_hours).collect()}
+        want = {}
+        for k, tm, v in events:
+            if v < 100:
+                later = [t2 for k2, t2, v2 in events if k2 == k and v2 >= 100 and t2 > tm]
+                if later:
+                    want[(k, tm)] = min(later)
+        assert got == want
+
+    check()
