@@ -24,6 +24,11 @@ def test_no_cartesian_or_python(spark, root, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert bad not in plan, f"{name} plans {bad}"
+    # A window without partition keys would sort every row in one task.
+    for line in plan.splitlines():
+        if re.search(r"\bWindow \[", line):
+            assert not re.search(r"\], \[\], \[", line), f"{name}: unpartitioned window {line}"
+    assert "Window" in plan or name not in ("time_to_recovery", "asof_forward_join")
 
 
 def test_chart_scan_is_pruned_and_filtered(spark, root):
