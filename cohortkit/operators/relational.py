@@ -1,8 +1,8 @@
-"""Relational helpers: schema padding, presence flags, keyed reductions."""
+"""Relational helpers: padding a frame to a wider schema."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,15 +26,3 @@ def pad_to_schema(df: DataFrame, schema: T.StructType,
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def presence_flag(base: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """base plus a never-NULL boolean telling whether its keys occur in other."""
-    keys = list(keys)
-    marks = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return (base.join(marks, keys, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys).distinct()

@@ -1,4 +1,4 @@
-"""Temporal operators: first events, interval, band and calendar-window joins, as-of.
+"""Temporal operators: interval, band and calendar-window joins, and the as-of step.
 
 Every join here has an equality key (patient, admission, ...) plus a time condition. When
 both sides can hold many rows per key, a plain equi-join would build every pair inside a
@@ -32,12 +32,6 @@ _BUCKET = "_time_bucket"
 DEFAULT_BUCKET_HOURS = 24
 
 
-def first_times(df: DataFrame, keys: Sequence[str], time_col: str,
-                out_col: str = "first_time") -> DataFrame:
-    """Earliest non-NULL time per key; partial aggregation runs before the shuffle."""
-    return df.groupBy(*keys).agg(F.min(time_col).alias(out_col))
-
-
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
                   point_time: str, start: str, end: str,
                   bucket_hours: int | None = DEFAULT_BUCKET_HOURS) -> DataFrame:

@@ -79,7 +79,3 @@ class SchemaMismatch(ValueError):
 
 def declared_struct(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, t, True) for c, t in DECLARED[name].items()])
-
-
-def known_struct(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c, t, True) for c, t in KNOWN[name].items()])
