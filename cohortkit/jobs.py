@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import corrections, reports, table_queries
+from cohortkit.plans import corrections, followup, reports, table_queries
 from cohortkit.plans.infection import SabCohort
 from cohortkit.sources.tables import ClinicalTables
 
@@ -414,3 +414,13 @@ def subquery_reuse(spark: SparkSession, input_dir: str) -> DataFrame:
 def multiply(spark: SparkSession, input_dir: str) -> DataFrame:
     """Onset hours and minutes of each placed positive culture and the late-onset flag."""
     return table_queries.culture_onset(open_cohort(spark, input_dir))
+
+
+def culture_recurrence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Index events with a positive culture of the same patient more than 14 days later."""
+    return followup.culture_recurrence(open_cohort(spark, input_dir))
+
+
+def device_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Early index events with merged device episodes and device-days of their admission."""
+    return followup.device_exposure(open_cohort(spark, input_dir))

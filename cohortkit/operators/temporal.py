@@ -159,3 +159,43 @@ def time_to_recovery(readings: DataFrame, keys: Sequence[str], time_col: str,
     nxt = next_later_time(readings, keys, time_col, low, ~low, recovery_col, bucket_hours)
     return (nxt.withColumnRenamed(time_col, low_col)
             .withColumn(duration_col, minute_boundaries(low_col, recovery_col)))
+
+
+def interval_coverage(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
+                      bucket_hours: int = DEFAULT_BUCKET_HOURS,
+                      episodes_col: str = "episodes",
+                      covered_col: str = "covered_us") -> DataFrame:
+    """Per key, the number of merged episodes of its closed intervals and the time they
+    cover in microseconds, overlapping or touching intervals counted once.
+
+    Intervals with a NULL bound or an end before the start are skipped. Instead of one
+    sort over a key's whole timeline, each interval is clipped to the time buckets it
+    spans and merged inside (key, bucket): covered time adds up over disjoint buckets,
+    and an episode is counted in the bucket where it begins. A merged run that holds a
+    piece of an interval started in an earlier bucket continues an episode from there.
+    Keys without a valid interval give no row.
+    """
+    keys = list(keys)
+    width = F.lit(int(bucket_hours) * 3_600_000_000)
+    s_us, e_us = "_s_us", "_e_us"
+    iv = (intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull()
+                           & (F.col(end) >= F.col(start)))
+          .select(*keys, epoch_micros(start).alias(s_us), epoch_micros(end).alias(e_us)))
+    lo_b = F.floor(F.col(s_us) / width).cast("long")
+    hi_b = F.floor(F.col(e_us) / width).cast("long")
+    bucket_start = F.col(_BUCKET) * width
+    pieces = (iv.withColumn(_BUCKET, F.explode(F.sequence(lo_b, hi_b)))
+              .select(*keys, _BUCKET,
+                      F.greatest(F.col(s_us), bucket_start).alias("_ps"),
+                      F.least(F.col(e_us), bucket_start + width).alias("_pe"),
+                      (F.col(s_us) < bucket_start).alias("_carried")))
+    ordered = Window.partitionBy(*keys, _BUCKET).orderBy("_ps", "_pe")
+    reach = F.max("_pe").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("_ps") > reach), 1).otherwise(0)
+    marked = pieces.withColumn("_opens", opens).withColumn(
+        "_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = marked.groupBy(*keys, _BUCKET, "_run").agg(
+        (F.max("_pe") - F.min("_ps")).alias("_len"), F.bool_or("_carried").alias("_carried"))
+    return runs.groupBy(*keys).agg(
+        F.count(F.when(~F.col("_carried"), 1)).alias(episodes_col),
+        F.sum("_len").cast("long").alias(covered_col))
