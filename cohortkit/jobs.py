@@ -424,3 +424,8 @@ def culture_recurrence(spark: SparkSession, input_dir: str) -> DataFrame:
 def device_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Early index events with merged device episodes and device-days of their admission."""
     return followup.device_exposure(open_cohort(spark, input_dir))
+
+
+def hypotension_episode_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: the flagship cohort with merged hypotension spells."""
+    return corrections.hypotension_episode_cohort(open_cohort(spark, input_dir))

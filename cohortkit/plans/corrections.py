@@ -71,3 +71,20 @@ def neutropenia_unit_checked(c: SabCohort) -> DataFrame:
     low_days = (labs.filter(scaled < F.lit(c.params.low_neutrophil_below))
                 .select("subject_id", calendar_date("charttime").alias("test_date")))
     return c.neutropenia_from(c.neutrophil_window_from(low_days))
+
+
+def sustained_episodes(c: SabCohort) -> DataFrame:
+    """Merged spells lasting at least the minimum duration, in the spell shape the
+    hypotension step reads (low_time is the spell's first low reading time)."""
+    return (merged_hypotension_episodes(c)
+            .filter(F.col("duration_min") >= F.lit(c.params.min_hypotension_min))
+            .select(*ADMISSION, F.col("spell_start").alias("low_time"), "recovery_time",
+                    "duration_min"))
+
+
+def hypotension_episode_cohort(c: SabCohort) -> DataFrame:
+    """Opt-in: the flagship cohort with merged low-pressure spells in place of one spell
+    per low reading time. Spells of an admission do not overlap, so an HA event gives at
+    most one row; community-acquired rows are appended as in the flagship."""
+    at_index = c.in_hypotension(c.hospital_acquired, spells=sustained_episodes(c))
+    return c.enriched_from(at_index).unionByName(c.community_rows)

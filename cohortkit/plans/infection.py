@@ -367,15 +367,18 @@ class SabCohort:
         return self.time_to_recovery.filter(
             F.col("duration_min") >= F.lit(self.params.min_hypotension_min))
 
-    def in_hypotension(self, index_keys: DataFrame) -> DataFrame:
-        """Index keys inside a sustained spell and within their stay, one row per spell."""
+    def in_hypotension(self, index_keys: DataFrame, spells: DataFrame | None = None) -> DataFrame:
+        """Index keys inside a sustained spell and within their stay, one row per spell.
+
+        spells holds (subject_id, hadm_id, low_time, recovery_time, duration_min); by
+        default each sustained low reading time starts its own spell."""
         stays = self.tables.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"])
         keys = index_keys.select(*K)
         # A semi-join only filters, so a repeated admissions row never repeats an event.
         within = ((keys["subject_id"] == stays["subject_id"]) & (keys["hadm_id"] == stays["hadm_id"])
                   & keys["sab_time"].between(stays["admittime"], stays["dischtime"]))
         in_stay = keys.join(stays, within, "left_semi")
-        spells = self.sustained_hypotension
+        spells = self.sustained_hypotension if spells is None else spells
         inside = (F.col("sab_time").between(F.col("low_time"), F.col("recovery_time"))
                   & (minute_boundaries("sab_time", "recovery_time")
                      >= F.lit(self.params.min_remaining_min)))
@@ -423,8 +426,13 @@ class SabCohort:
     @cached_property
     def hospital_cohort_enriched(self) -> DataFrame:
         """HA index events in sustained hypotension with evidence and the code flag."""
+        return self.enriched_from(self.hypotension_at_index)
+
+    def enriched_from(self, at_index: DataFrame) -> DataFrame:
+        """Cohort rows of HA events paired with their spells (the output of
+        in_hypotension): evidence, code flag and label in the twelve-column shape."""
         coded = self.diagnosis_code_match.withColumn("_coded", F.lit(True))
-        rows = (self.hypotension_at_index
+        rows = (at_index
                 .join(self.evidence, K, "left")
                 .join(coded, ADMISSION, "left")
                 .select(

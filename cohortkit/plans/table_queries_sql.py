@@ -330,6 +330,54 @@ WHERE h.sab_time BETWEEN s.low_time AND s.recovery_time
   AND h.sab_time BETWEEN a.admittime AND a.dischtime
 """)
 
+HYPOTENSION_EPISODE_COHORT = _over_cohort("""
+, pts AS (
+    SELECT subject_id, hadm_id, charttime, bool_or(is_low) AS low
+    FROM sbp GROUP BY subject_id, hadm_id, charttime
+)
+, marked AS (
+    SELECT *, lag(low) OVER (PARTITION BY subject_id, hadm_id ORDER BY charttime) AS prev_low
+    FROM pts
+)
+, spells AS (
+    SELECT subject_id, hadm_id, low_time, recovery_time,
+           date_diff('minute', low_time, recovery_time) AS duration_min
+    FROM (
+        SELECT m.subject_id, m.hadm_id, m.charttime AS low_time,
+               (SELECT min(n.charttime) FROM pts n WHERE n.subject_id = m.subject_id
+                  AND n.hadm_id = m.hadm_id AND NOT n.low AND n.charttime > m.charttime)
+                   AS recovery_time
+        FROM marked m WHERE m.low AND (m.prev_low IS NULL OR NOT m.prev_low)
+    ) WHERE recovery_time IS NOT NULL
+        AND date_diff('minute', low_time, recovery_time) >= 60
+)
+, ep_idx AS (
+    SELECT DISTINCT h.subject_id, h.hadm_id, h.sab_time, s.low_time, s.recovery_time,
+           s.duration_min
+    FROM ha h
+    JOIN spells s ON s.subject_id = h.subject_id AND s.hadm_id = h.hadm_id
+    JOIN admissions a ON a.subject_id = h.subject_id AND a.hadm_id = h.hadm_id
+    WHERE h.sab_time BETWEEN s.low_time AND s.recovery_time
+      AND date_diff('minute', h.sab_time, s.recovery_time) >= 60
+      AND h.sab_time BETWEEN a.admittime AND a.dischtime
+)
+SELECT h.subject_id, h.hadm_id, h.sab_time,
+       h.low_time AS hypotension_starts, h.recovery_time AS hypotension_recover,
+       h.duration_min AS hypotension_duration_min,
+       CASE WHEN v.has_device THEN 'Yes' ELSE 'No' END AS presence_of_device,
+       v.surgery_min AS estimated_surgery_min_time,
+       v.invasive_min AS invasive_happened_min_time,
+       v.low_anc_days,
+       EXISTS (SELECT 1 FROM dx WHERE dx.subject_id = h.subject_id
+                 AND dx.hadm_id = h.hadm_id) AS has_relevant_icd,
+       'Hospital-Acquired' AS sab_type
+FROM ep_idx h
+JOIN evidence v ON v.subject_id = h.subject_id AND v.hadm_id = h.hadm_id
+               AND v.sab_time = h.sab_time
+UNION ALL
+SELECT * FROM ca_rows
+""")
+
 POST_DISCHARGE_ONSET = _over_cohort("""
 SELECT p.subject_id, p.hadm_id, min(p.sab_time) AS sab_time, a.dischtime
 FROM pos p JOIN admissions a ON a.hadm_id = p.hadm_id

@@ -54,6 +54,7 @@ QUERIES = [
     "cohort_branch_counts",
     "first_positive_culture",
     "merged_hypotension_episodes",
+    "hypotension_episode_cohort",
     "community_hypotension",
     "post_discharge_onset",
     "neutropenia_unit_checked",
