@@ -10,6 +10,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No broadcast from static size estimates, which undercount after explode and
+    # filters. A side is broadcast when its size is proven: by a dictionary's row count
+    # (an explicit hint, see operators.concepts) or by the measured output of its
+    # finished stage, within the adaptive threshold.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     # Streaming aggregation state (one row per admission and onset) kept in RocksDB on

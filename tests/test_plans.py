@@ -11,7 +11,10 @@ from cohortkit import jobs
 
 FLAGSHIP = ["infection_cohort", "time_to_recovery", "interval_join", "proximity_join",
             "calendar_window_join", "asof_forward_join", "hypotension_threshold_sweep",
-            "merged_hypotension_episodes", "first_value", "cohort_branch_counts"]
+            "merged_hypotension_episodes", "first_value", "cohort_branch_counts",
+            "culture_recurrence", "device_exposure", "hypotension_episode_cohort"]
+
+DICTIONARIES = ("d_items", "d_labitems", "d_icd_procedures")
 
 
 def _plan(df) -> str:
@@ -31,6 +34,32 @@ def test_no_cartesian_or_python(spark, root, name):
     assert "Window" in plan or name not in ("time_to_recovery", "asof_forward_join")
 
 
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+@pytest.mark.parametrize("name", ["infection_cohort", "device_exposure", "culture_recurrence",
+                                  "cohort_branch_counts"])
+def test_planned_broadcasts_read_only_dictionaries(spark, root, name):
+    """Before any stage has run, a side is broadcast only when a fixed-size dictionary
+    bounds it (it is drawn from one or semi-joined to one); anything else waits for
+    its measured size."""
+    lines = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001")).splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" not in line:
+            continue
+        depth = _depth(line)
+        scans = []
+        for below in lines[i + 1:]:
+            if _depth(below) <= depth:
+                break
+            if "FileScan" in below or "InMemoryRelation" in below or "Scan " in below:
+                scans.append(below)
+        assert scans, line
+        assert any(f"/{d}.parquet" in scan for scan in scans for d in DICTIONARIES), \
+            f"{name} broadcasts a side no dictionary bounds: {scans[0].strip()[:200]}"
+
+
 def test_chart_scan_is_pruned_and_filtered(spark, root):
     plan = _plan(jobs.time_to_recovery(spark, f"{root}/sf0.001"))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*chartevents", plan)
