@@ -121,27 +121,36 @@ def next_later_time(events: DataFrame, keys: Sequence[str], time_col: str,
     present = F.col(time_col).isNotNull()
     for key in keys:
         present = present & F.col(key).isNotNull()
+    # One shuffle by (key, bucket). Both branches below read every column of `ev`, so the
+    # planner reuses this exchange and the input is scanned and shuffled once.
     ev = (events.filter(present)
           .select(*keys, time_col,
                   F.coalesce(source, F.lit(False)).alias("_src"),
                   F.coalesce(target, F.lit(False)).alias("_tgt"))
           .filter(F.col("_src") | F.col("_tgt"))
           .withColumn(_BUCKET, time_bucket(time_col, bucket_hours))
-          .withColumn(micros, epoch_micros(time_col)))
+          # Never NULL here; stated so both branches carry the filter the join implies.
+          .filter(F.col(_BUCKET).isNotNull())
+          .repartition(*keys, _BUCKET))
     target_time = F.when(F.col("_tgt"), F.col(time_col))
     in_bucket = (Window.partitionBy(*keys, _BUCKET).orderBy(F.col(micros).desc())
                  .rangeBetween(Window.unboundedPreceding, -1))
-    next_in = ev.withColumn("_next_in", F.min(target_time).over(in_bucket))
+    next_in = (ev.withColumn(micros, epoch_micros(time_col))
+               .withColumn("_next_in", F.min(target_time).over(in_bucket)))
     sources = (next_in.filter(F.col("_src"))
                .groupBy(*keys, _BUCKET, time_col)
                .agg(F.min("_next_in").alias("_next_in")))
 
-    # One row per (key, bucket) with its first target, aggregated map-side before the
-    # shuffle; a running minimum over later buckets gives the next target beyond a bucket.
-    per_bucket = ev.groupBy(*keys, _BUCKET).agg(F.min(target_time).alias("_first_tgt"))
+    # One row per (key, bucket) with its first target; a running minimum over later
+    # buckets gives the next target beyond a bucket. Only buckets holding a source
+    # need the result.
+    per_bucket = ev.groupBy(*keys, _BUCKET).agg(F.min(target_time).alias("_first_tgt"),
+                                                F.bool_or("_src").alias("_has_src"))
     later = (Window.partitionBy(*keys).orderBy(F.col(_BUCKET).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.select(*keys, _BUCKET, F.min("_first_tgt").over(later).alias("_next_out"))
+    per_bucket = (per_bucket.withColumn("_next_out", F.min("_first_tgt").over(later))
+                  .filter(F.col("_has_src"))
+                  .select(*keys, _BUCKET, "_next_out"))
     return (sources.join(per_bucket, keys + [_BUCKET], "inner")
             .select(*keys, time_col,
                     F.coalesce(F.col("_next_in"), F.col("_next_out")).alias(out_col))
