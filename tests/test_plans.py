@@ -88,3 +88,15 @@ def test_mistyped_declared_column_fails(spark, tmp_path):
     spark.createDataFrame([("7", "x")], "itemid string, label string").write.parquet(str(path))
     with pytest.raises(SchemaMismatch):
         load_table(spark, str(tmp_path), "d_items")
+
+
+@pytest.mark.parametrize("name", ["time_to_recovery", "asof_forward_join"])
+def test_asof_input_is_shuffled_once(spark, root, name):
+    """Both branches of the as-of step read one shuffle of its input, so the readings
+    are scanned once; the adaptive plan reuses that exchange."""
+    df = getattr(jobs, name)(spark, f"{root}/sf0.001")
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "isFinalPlan=true" in final
+    assert any("ReusedExchange" in line and "REPARTITION_BY_COL" in line
+               for line in final.splitlines()), final
