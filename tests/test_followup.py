@@ -106,3 +106,58 @@ def test_interval_coverage_random(spark, bucket_hours):
     got = {r.k: (r.episodes, r.covered_us)
            for r in interval_coverage(df, ["k"], "s", "e", bucket_hours=bucket_hours).collect()}
     assert got == _brute_coverage(rows)
+
+
+def test_culture_recurrence_hand_built(spark):
+    """Made-up cultures probing the edges: a culture exactly 14 days later does not
+    count, one a minute later does even without an admission, other organisms and
+    cultures without a time are ignored, and each index event of an admission is
+    followed up on its own."""
+    from cohortkit.plans.followup import culture_recurrence
+    from cohortkit.plans.infection import SabCohort
+    from cohortkit.sources.schemas import declared_struct
+    from cohortkit.sources.tables import ClinicalTables
+
+    def t(month, day, hour, minute=0, second=0):
+        return dt.datetime(2150, month, day, hour, minute, second)
+
+    blood, aureus, epi = "BLOOD CULTURE", "STAPH AUREUS COAG +", "STAPHYLOCOCCUS EPIDERMIDIS"
+    admissions = [
+        (1, 101, t(1, 10, 0), t(1, 20, 0)),
+        (2, 102, t(1, 10, 0), t(1, 20, 0)),
+        (2, 103, t(2, 1, 0), t(2, 5, 0)),
+        (3, 104, t(1, 10, 0), t(1, 20, 0)),
+        (5, 105, t(1, 10, 0), t(1, 20, 0)),
+    ]
+    cultures = [
+        (1, 101, t(1, 10, 12), blood, aureus),
+        (1, None, t(1, 24, 12), blood, aureus),        # exactly 14 days: not later
+        (1, None, t(1, 24, 12, 0, 30), blood, epi),    # not S. aureus
+        (1, None, t(1, 24, 12, 1), blood, aureus),     # the recurrence
+        (2, 102, t(1, 13, 12), blood, aureus),         # late index event
+        (2, 103, t(2, 1, 6), blood, aureus),           # early index of the next stay
+        (3, 104, t(1, 10, 8), blood, aureus),
+        (3, None, None, blood, aureus),                # no time
+        (5, 105, t(1, 10, 10), blood, aureus),
+        (5, 105, t(1, 13, 10), blood, aureus),
+        (5, None, t(2, 25, 10), blood, aureus),
+    ]
+    frames = {
+        "admissions": spark.createDataFrame(admissions, declared_struct("admissions")),
+        "microbiologyevents": spark.createDataFrame(cultures, declared_struct("microbiologyevents")),
+    }
+    got = sorted(tuple(r) for r in culture_recurrence(
+        SabCohort(ClinicalTables(spark, frames=frames))).collect())
+
+    def hours(a, b):
+        floor = dt.timedelta(hours=1)
+        return (b - dt.datetime.min) // floor - (a - dt.datetime.min) // floor
+
+    expected = sorted([
+        (1, 101, t(1, 10, 12), "early", t(1, 24, 12, 1), hours(t(1, 10, 12), t(1, 24, 12, 1))),
+        (2, 102, t(1, 13, 12), "late", t(2, 1, 6), hours(t(1, 13, 12), t(2, 1, 6))),
+        (5, 105, t(1, 10, 10), "early", t(2, 25, 10), hours(t(1, 10, 10), t(2, 25, 10))),
+        (5, 105, t(1, 13, 10), "late", t(2, 25, 10), hours(t(1, 13, 10), t(2, 25, 10))),
+    ])
+    assert got == expected
+    assert expected[0][5] == 336
