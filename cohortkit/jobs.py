@@ -429,3 +429,8 @@ def device_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
 def hypotension_episode_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     """Opt-in: the flagship cohort with merged hypotension spells."""
     return corrections.hypotension_episode_cohort(open_cohort(spark, input_dir))
+
+
+def icd_phenotype_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Admissions found by cultures against admissions with a listed diagnosis code."""
+    return reports.icd_phenotype_crosstab(open_cohort(spark, input_dir))

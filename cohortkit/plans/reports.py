@@ -89,6 +89,30 @@ def icd_code_agreement(c: SabCohort) -> DataFrame:
                F.col("coded_events").cast("double") / F.col("index_events").cast("double")))
 
 
+def icd_phenotype_crosstab(c: SabCohort) -> DataFrame:
+    """Admissions found by the culture phenotype (any index event) against admissions
+    carrying a listed diagnosis code: both, phenotype only, code only, the share of
+    phenotype admissions the codes find, and the share of coded admissions the cultures
+    confirm. One full outer join of two one-row-per-admission sets."""
+    found = c.index_events.select(*ADMISSION).distinct().withColumn("_found", F.lit(True))
+    coded = c.diagnosis_code_match.withColumn("_coded", F.lit(True))
+    pairs = found.join(coded, ADMISSION, "full_outer")
+    is_found = F.coalesce(F.col("_found"), F.lit(False))
+    is_coded = F.coalesce(F.col("_coded"), F.lit(False))
+    counts = pairs.agg(
+        F.count(F.when(is_found & is_coded, 1)).alias("phenotype_and_code"),
+        F.count(F.when(is_found & ~is_coded, 1)).alias("phenotype_only"),
+        F.count(F.when(~is_found & is_coded, 1)).alias("code_only"))
+
+    def share(part: str, other: str):
+        total = F.col(part) + F.col(other)
+        return F.when(total > 0, F.col(part).cast("double") / total.cast("double"))
+
+    return counts.select("phenotype_and_code", "phenotype_only", "code_only",
+                         share("phenotype_and_code", "phenotype_only").alias("code_sensitivity"),
+                         share("phenotype_and_code", "code_only").alias("culture_confirmed_share"))
+
+
 def cohort_branch_counts(c: SabCohort) -> DataFrame:
     """Row counts at each stage of one run of the cohort, as a cross-check.
 

@@ -261,6 +261,26 @@ SELECT g.sab_type,
 FROM groups g
 """)
 
+ICD_PHENOTYPE_CROSSTAB = _over_cohort("""
+, found AS (
+    SELECT DISTINCT subject_id, hadm_id FROM labels
+)
+, pairs AS (
+    SELECT f.hadm_id IS NOT NULL AS is_found, d.hadm_id IS NOT NULL AS is_coded
+    FROM found f FULL OUTER JOIN dx d ON d.subject_id = f.subject_id AND d.hadm_id = f.hadm_id
+)
+, counts AS (
+    SELECT count(*) FILTER (WHERE is_found AND is_coded) AS phenotype_and_code,
+           count(*) FILTER (WHERE is_found AND NOT is_coded) AS phenotype_only,
+           count(*) FILTER (WHERE is_coded AND NOT is_found) AS code_only
+    FROM pairs
+)
+SELECT phenotype_and_code, phenotype_only, code_only,
+       CAST(phenotype_and_code AS DOUBLE) / nullif(phenotype_and_code + phenotype_only, 0) AS code_sensitivity,
+       CAST(phenotype_and_code AS DOUBLE) / nullif(phenotype_and_code + code_only, 0) AS culture_confirmed_share
+FROM counts
+""")
+
 COHORT_BRANCH_COUNTS = _over_cohort("""
 SELECT 'admissions' AS quantity, (SELECT count(*) FROM admissions) AS n
 UNION ALL SELECT 'positive_cultures', (SELECT count(*) FROM pos)

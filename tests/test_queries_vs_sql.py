@@ -51,6 +51,7 @@ QUERIES = [
     "onset_cutoff_sweep",
     "hypotension_threshold_sweep",
     "icd_code_agreement",
+    "icd_phenotype_crosstab",
     "cohort_branch_counts",
     "first_positive_culture",
     "merged_hypotension_episodes",
