@@ -84,7 +84,7 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """
     named = keep(text_names(docs, block_bytes))
     best = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id"), F.col("row")))
-    groups = named.groupBy("depth", "name").agg(F.count("*").alias("group_size"), best.alias("best"))
+    groups = keep(named.groupBy("depth", "name").agg(F.count("*").alias("group_size"), best.alias("best")))
     return (named.join(groups, ["depth", "name"])
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_copies as copies
-from cohortkit.llm import mixing, page_text, url_templates, warc
+from cohortkit.llm import mixing, near_vectors, packing, page_text, toxicity, url_templates, warc
+from cohortkit.llm import near_copies as near
 from cohortkit.llm.frames import table
 from cohortkit.session import new_run_dir
 
+#: The word tokenizer's file in the folder that TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars."""
@@ -32,7 +36,7 @@ def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all pages to a new web archive and describe each record read back from it."""
-    folder = f"{new_run_dir(spark, 'page-archive')}/{uuid.uuid4().hex}"
+    folder = new_run_dir(spark, "page-archive")
     warc.write_archive(table(spark, input_dir, "pages"), folder)
     records = warc.read_archive(spark, folder).select(
         "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
@@ -47,3 +51,29 @@ def page_archive(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
     """Words that the mix takes of each document."""
     return mixing.mixture(table(spark, input_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return (packing.packed(table(spark, input_dir, "documents"), tokenizer)
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a held-out fifth."""
+    docs, labels = table(spark, input_dir, "documents"), table(spark, input_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.scores("text").alias("score"))
+            .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)))
+
+
+def vector_links(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number of near-duplicates of every vector, and the group it belongs to."""
+    return near_vectors.near_vectors(table(spark, input_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near.near_copies(table(spark, input_dir, "documents"))
