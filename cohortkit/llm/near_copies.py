@@ -26,7 +26,21 @@ from cohortkit.llm.near_vectors import _forest
 RUN = 5
 KEYS, HASHES = 8, 4  # keys in each collection, minhashes in a key
 BLOCK = 1024
-_ODD = np.random.default_rng(5).integers(0, 1 << 63, (2, 2 * KEYS * HASHES), np.uint64) * np.uint64(2) + np.uint64(1)
+CACHED_WORDS = 500_000
+_ODD = np.random.default_rng(5).integers(0, 1 << 63, (2 * KEYS * HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        from xxhash import xxh3_64_intdigest
+
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self[word] = hashed = xxh3_64_intdigest(word)
+        return hashed
+
+
+_HASHES = _WordHashes()
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -40,36 +54,29 @@ def shingles(text: str | None, run: int = RUN) -> np.ndarray:
 
     A text with fewer words has the whole of them as its one run, a text without words none.
     """
-    from xxhash import xxh3_64_intdigest
-
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    hashed = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
     size = min(run, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         total = _mixed(total + hashed[i:i + len(total)])
-    return np.unique(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def band_keys(found: np.ndarray) -> np.ndarray:
     """The keys of both collections for a set of hashes that isn't empty."""
-    least = np.full(_ODD.shape[1], np.iinfo(np.uint64).max, np.uint64)
-    for part in np.array_split(found, len(found) // 4096 + 1):
-        for h in range(0, len(least), 16):
-            np.minimum(least[h:h + 16], _mixed_once(part, h).min(0), out=least[h:h + 16])
+    least = np.full(len(_ODD), np.iinfo(np.uint64).max, np.uint64)
+    for part in np.array_split(found, len(found) // 2048 + 1):  # hashes already: a product permutes them
+        np.minimum(least, (_ODD * part).min(1), out=least)
     key = np.zeros(2 * KEYS, np.uint64)
     for column in least.reshape(2 * KEYS, HASHES).T:
         key = _mixed(key + column)
     return key.view(np.int64)
 
 
-def _mixed_once(part: np.ndarray, h: int) -> np.ndarray:
-    x = part[:, None] * _ODD[0, h:h + 16]
-    return (x ^ (x >> np.uint64(32))) * _ODD[1, h:h + 16]
-
-
 def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets have an intersection of at least `percent` % of their union."""
     sizes = np.array([len(s) for s in sets])
