@@ -13,7 +13,8 @@ finds its window from its length and its rank among rests of that length.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,9 @@ from cohortkit.llm.frames import keep
 WINDOW = 4096
 END_ID = 2
 CACHED_WORDS = 1_000_000
+_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level vocabularies spell bytes that don't print as the characters from 256 on.
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
 class WordEncoder(dict):
@@ -37,26 +41,32 @@ class WordEncoder(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
-        self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.letters.normalizer = normalizers.Lowercase()
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.whole = Tokenizer.from_file(path)
+        self.model = self.whole.model
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, tokenizer, text: str) -> bytes:
+    def _letters(self, text: str) -> bytes:
+        """Ids of letters alone, without the costly splitting, for which there is nothing to split."""
+        spelt = unicodedata.normalize("NFC", text).lower().encode().decode("latin-1").translate(BYTE_SIGNS)
+        return np.array([t.id for t in self.model.tokenize(spelt)], "<u4").tobytes()
+
+    def _signs(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _part(self, text: str, encode: Callable[[str], bytes]) -> bytes:
         if (ids := self.parts.get(text)) is None:
-            ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            self.parts[text] = ids
+            self.parts[text] = ids = encode(text)
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        core = text.rstrip(".,;:!?*#$%&|") if text.isascii() or text.isalpha() else text
-        if core.isascii() and core.isalpha():  # letters only: the costly splitting has nothing to split
-            ids = self._part(self.letters, core) + (self._part(self.whole, text[len(core):]) if len(core) < len(text) else b"")
+        core = text.rstrip(".,;:!?*#$%&|")
+        if core.isalpha() and "Σ" not in core:  # how that letter is lowered depends on its place
+            ids = self._part(core, self._letters) + (self._part(text[len(core):], self._signs) if core != text else b"")
         else:
-            ids = self._part(self.whole, text)
+            ids = self._signs(text)
         self[word] = ids
         return ids
 
