@@ -12,7 +12,7 @@ looked up by a 128-bit key which is first checked to be free of collisions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.frames import SPACE, keep
@@ -42,7 +42,7 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     seed = 0
     while True:  # another seed is needed only if two blocks ever share a 128-bit key
-        def key(block, seed=seed):
+        def key(block: Column, seed: int = seed) -> Column:
             return F.struct(F.xxhash64(F.lit(2 * seed), block).alias("k1"),
                             F.xxhash64(F.lit(2 * seed + 1), block).alias("k2"))
 
@@ -54,7 +54,7 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     facts = keep(texts.select("doc_id", F.monotonically_increasing_id().alias("row"), "n_chars",
                               F.sha2("bytes", 256).alias("text_sha256"),
-                              F.transform(blocks, key).alias("keys")))
+                              F.transform(blocks, lambda block: key(block)).alias("keys")))
     left = facts.agg(F.max(F.size("keys"))).first()[0] or 0
     now = keep(facts.select("row", F.size("keys").alias("n"), F.posexplode("keys").alias("pos", "k"))
                .select("row", "n", "pos", "k.*").join(named, ["k1", "k2"]).select("row", "n", "pos", "name"))

@@ -63,7 +63,7 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         core = text.rstrip(".,;:!?*#$%&|")
-        if core.isalpha() and "Σ" not in core:  # how that letter is lowered depends on its place
+        if core.isalpha() and core.lower().isalpha() and "Σ" not in core:  # its lower case depends on its place
             ids = self._part(core, self._letters) + (self._part(text[len(core):], self._signs) if core != text else b"")
         else:
             ids = self._signs(text)

@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.frames import keep
+
 ROLL_BYTES = 64 << 20
 REVISIT_FROM = 100
 DATE = "2000-01-01T00:00:00Z"
@@ -59,16 +61,17 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
 
     records = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     records = records.withColumn("digest", F.sha2("payload", 256))
-    large = records.where(F.length("payload") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first"))
-    large = large.withColumnRenamed("digest", "of")
-    records = (records.join(large, (F.col("digest") == F.col("of")) & (F.length("payload") >= revisit_from), "left")
-               .withColumn("first", F.when(F.col("first") != F.col("page_id"), F.col("first")))
-               .withColumn("payload", F.when(F.col("first").isNull(), F.col("payload")).otherwise(F.lit(b"")))
+    large = keep(records.where(F.length("payload") >= revisit_from).select("page_id", "digest"))
+    first = keep(large.groupBy("digest").agg(F.min("page_id").alias("first")))
+    revisits = large.join(first, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct()
+    # a revisit is announced by a row without payload that sorts before the page, so payloads are shuffled once
+    records = (records.withColumn("first", F.lit(None).cast("long"))
+               .unionByName(revisits.withColumn("url", F.lit(None).cast("string")).withColumn("payload", F.lit(None).cast("binary")))
                .select("page_id", "url", "payload", "digest", "first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        task, files, out = TaskContext.get(), [], None
+        task, files, out, announced = TaskContext.get(), [], None, {}
 
         def close():
             out.close()
@@ -77,11 +80,14 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
             files.append((name, count, size, total.hexdigest()))
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for page, url, payload, digest, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if payload is None:
+                    announced = {(page, digest): first} | {k: v for k, v in announced.items() if k[0] == page}
+                    continue
                 if out is None:
                     temporary, count, size, total = f"_{uuid.uuid4().hex}", 0, 0, hashlib.sha256()
                     out = store.open_output_stream(f"{root}/{temporary}", compression=None)
-                out.write(member := _member(*row, date))
+                out.write(member := _member(page, url, payload, digest, announced.get((page, digest)), date))
                 total.update(member)
                 count, size = count + 1, size + len(member)
                 if size >= roll_bytes:
@@ -94,8 +100,8 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    order = ("page_id", "digest", "url")  # total but for rows that are equal
-    records.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    order = ("page_id", F.col("payload").isNotNull(), "digest", "url")  # total but for rows that are equal
+    records.repartitionByRange("page_id").sortWithinPartitions(*order).mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
