@@ -163,6 +163,7 @@ def literal_padding(spark: SparkSession, input_dir: str) -> DataFrame:
 def infection_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     """The flagship cohort: enriched hospital-acquired rows plus every community-acquired event."""
     cohort = open_cohort(spark, input_dir)
+    cohort.tables.check()
     return cohort.infection_cohort
 
 
@@ -431,6 +432,16 @@ def hypotension_episode_cohort(spark: SparkSession, input_dir: str) -> DataFrame
     return corrections.hypotension_episode_cohort(open_cohort(spark, input_dir))
 
 
+def code_family_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How well diagnosis codes find infected admissions, as exact codes and as families."""
+    return reports.code_family_agreement(open_cohort(spark, input_dir))
+
+
+def index_event_resistance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Labelled index events split by the oxacillin results of their culture."""
+    return followup.index_event_resistance(open_cohort(spark, input_dir))
+
+
 def icd_phenotype_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
     """Admissions found by cultures against admissions with a listed diagnosis code."""
     return reports.icd_phenotype_crosstab(open_cohort(spark, input_dir))

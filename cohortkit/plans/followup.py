@@ -66,3 +66,19 @@ def device_exposure(c: SabCohort) -> DataFrame:
                     F.coalesce(F.col("episodes"), F.lit(0)).cast("long").alias("device_episodes"),
                     (F.coalesce(F.col("covered_us"), F.lit(0)).cast("double")
                      / F.lit(float(MICROS_PER_DAY))).alias("device_days")))
+
+
+def index_event_resistance(c: SabCohort) -> DataFrame:
+    """Each labelled index event as Resistant, Susceptible or Not tested to methicillin.
+
+    Oxacillin results of the patient's positive cultures at that time in that admission
+    decide; one resistant result outweighs susceptible ones. Results are reduced to one row
+    per culture time before they are joined."""
+    def told(column: str):
+        return F.upper(F.trim(column))
+
+    tested = (c.positive_cultures(("ab_name", "interpretation")).filter(told("ab_name") == "OXACILLIN")
+              .groupBy(*K).agg(F.max(told("interpretation") == "R").alias("_r"), F.max(told("interpretation") == "S").alias("_s")))
+    return (c.acquisition_labels.join(tested, K, "left")
+            .withColumn("resistance", F.when(F.col("_r"), "Resistant").when(F.col("_s"), "Susceptible").otherwise("Not tested"))
+            .drop("_r", "_s"))

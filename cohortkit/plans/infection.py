@@ -23,6 +23,7 @@ it is joined anywhere and several devices or procedures never multiply rows.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -93,9 +94,12 @@ class SabCohort:
 
     def _reused(self, df: DataFrame) -> DataFrame:
         """Keep a small intermediate that several stages read (memory, spilling to disk;
-        lost blocks are recomputed from lineage). Identical plans share one cache entry."""
+        lost blocks are recomputed from lineage). Spark finds kept rows by their plan, so a
+        mark of its own keeps each cohort from reading rows of an earlier one, whose input
+        files may have changed since."""
         if self.reuse_intermediates:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
+            own = df.withColumn("_cohort", F.lit(uuid.uuid4().hex)).drop("_cohort")
+            return own.persist(StorageLevel.MEMORY_AND_DISK)
         return df
 
     def release(self) -> None:
@@ -129,9 +133,12 @@ class SabCohort:
     @cached_property
     def timed_cultures(self) -> DataFrame:
         """Positive cultures joined to their admission by hadm_id, with onset minutes
-        (minute boundaries from admittime to the culture)."""
+        (minute boundaries from admittime to the culture).
+
+        A culture repeats for each antibiotic tested; it is reduced to one row before the
+        shuffle by admission, so an admission with very many rows stays small."""
         cultures = self.positive_cultures(()).filter(
-            F.col("hadm_id").isNotNull() & F.col("sab_time").isNotNull())
+            F.col("hadm_id").isNotNull() & F.col("sab_time").isNotNull()).distinct()
         admissions = self.tables.table("admissions", ["hadm_id", "admittime"])
         return (cultures.join(admissions, "hadm_id", "inner")
                 .withColumn("onset_min", minute_boundaries("admittime", "sab_time"))
@@ -188,7 +195,7 @@ class SabCohort:
     def criterion_device(self) -> DataFrame:
         """Early index events taken while a device of the same admission is in place."""
         early = self.early_onset_index.select(*K)
-        devices = self.device_intervals(())
+        devices = self.device_intervals(()).distinct()
         # At most one early event per admission, so the point side needs no time bucket.
         pairs = interval_join(early, devices, ADMISSION, "sab_time", "starttime", "endtime",
                               bucket_hours=None)
@@ -364,8 +371,10 @@ class SabCohort:
 
     @cached_property
     def sustained_hypotension(self) -> DataFrame:
-        return self.time_to_recovery.filter(
-            F.col("duration_min") >= F.lit(self.params.min_hypotension_min))
+        return self.sustained(self.time_to_recovery)
+
+    def sustained(self, recovery: DataFrame) -> DataFrame:
+        return recovery.filter(F.col("duration_min") >= F.lit(self.params.min_hypotension_min))
 
     def in_hypotension(self, index_keys: DataFrame, spells: DataFrame | None = None) -> DataFrame:
         """Index keys inside a sustained spell and within their stay, one row per spell.
@@ -378,7 +387,9 @@ class SabCohort:
         within = ((keys["subject_id"] == stays["subject_id"]) & (keys["hadm_id"] == stays["hadm_id"])
                   & keys["sab_time"].between(stays["admittime"], stays["dischtime"]))
         in_stay = keys.join(stays, within, "left_semi")
-        spells = self.sustained_hypotension if spells is None else spells
+        if spells is None:  # recovery is worked out for the admissions of these events alone
+            readings = self.systolic_readings.join(in_stay.select(*ADMISSION).distinct(), ADMISSION, "left_semi")
+            spells = self.sustained(self.recovery_from(readings))
         inside = (F.col("sab_time").between(F.col("low_time"), F.col("recovery_time"))
                   & (minute_boundaries("sab_time", "recovery_time")
                      >= F.lit(self.params.min_remaining_min)))

@@ -89,6 +89,34 @@ def icd_code_agreement(c: SabCohort) -> DataFrame:
                F.col("coded_events").cast("double") / F.col("index_events").cast("double")))
 
 
+# Sepsis and S. aureus codes of ICD-10, each also the stem of a family of longer codes.
+CODE_FAMILIES = ("A410", "B956", "P362", "R788")
+
+
+def code_family_agreement(c: SabCohort, codes: tuple[str, ...] = CODE_FAMILIES) -> DataFrame:
+    """Share of infected admissions that codes find (sensitivity) and share of coded ones
+    that are infected (ppv), for each code and any of them, exact and as a family.
+
+    A family holds all codes that begin with the stem once dots, blanks and case are
+    ignored: `A41.02` and ` a410 ` belong to A410. One row per admission on either side."""
+    dx = c.tables.table("diagnoses_icd", [*ADMISSION, "icd_code", "icd_version"]).filter("icd_version = 10")
+    plain = F.upper(F.regexp_replace("icd_code", "[. ]", ""))
+    tests = {(code, match): test for code in codes for match, test in (
+        ("exact", F.col("icd_code") == code), ("family", plain.startswith(code)))}
+    for match in ("exact", "family"):
+        tests["any", match] = F.greatest(*(tests[code, match] for code in codes))
+    flags = {key: f"_{i}" for i, key in enumerate(tests)}
+    coded = dx.groupBy(*ADMISSION).agg(*(F.max(test).alias(flags[key]) for key, test in tests.items()))
+    infected = c.index_events.select(*ADMISSION).distinct().withColumn("_infected", F.lit(True))
+    totals = infected.join(coded, ADMISSION, "full_outer").agg(F.count("_infected").alias("infected"), *(
+        F.count(F.when(F.col(flag) & extra, 1)).alias(name + flag)
+        for flag in flags.values() for name, extra in (("coded", F.lit(True)), ("both", F.col("_infected")))))
+    rows = [(f"'{code}'", f"'{match}'", "infected", "coded" + flag, "both" + flag) for (code, match), flag in flags.items()]
+    counts = _stack(totals, rows, ["code", "match", "infected", "coded", "both"])
+    return counts.withColumns({name: F.when(F.col(of) > 0, F.col("both") / F.col(of))
+                               for name, of in (("sensitivity", "infected"), ("ppv", "coded"))})
+
+
 def icd_phenotype_crosstab(c: SabCohort) -> DataFrame:
     """Admissions found by the culture phenotype (any index event) against admissions
     carrying a listed diagnosis code: both, phenotype only, code only, the share of

@@ -8,7 +8,6 @@ concept sets.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ TEST_NAME_WORDS = ("blood", "culture")
 RESECTION_TITLE_WORDS = ("bypass", "excision", "resection")
 
 # Closed admission-time range of the range filter: the calendar year 2152.
-YEAR_2152 = (dt.datetime(2152, 1, 1, 0, 0, 0), dt.datetime(2152, 12, 31, 23, 59, 59, 999999))
+YEAR_2152 = ("2152-01-01 00:00:00", "2152-12-31 23:59:59.999999")
 
 LONG_STAY_DAYS = 7
 LOW_COUNT_BELOW = 0.5

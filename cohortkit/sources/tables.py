@@ -70,6 +70,11 @@ class ClinicalTables:
         columns = list(DECLARED[name] if columns is None else columns)
         return check_columns(self.raw(name), name, columns)
 
+    def check(self) -> None:
+        """Fail unless every table has all its declared columns with their types."""
+        for name in CLINICAL_TABLES:
+            self.table(name)
+
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """Row counts of several tables in one job (Parquet answers from file footers)."""
         names = list(names)
