@@ -119,9 +119,9 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it, with the columns of `docs`.
 
     A document taken in part keeps its first words, with the white space between them.
-    Rows that repeat an id count as one document.
+    Of rows that repeat an id one is used.
     """
-    taken = mixture(docs.dropDuplicates(["doc_id"]), **how).where("taken > 0").select(
+    taken = mixture(docs, **how).where("taken > 0").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     each = (docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
