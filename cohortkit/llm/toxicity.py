@@ -96,7 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, n_words: int
         return F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < int(min(1.0, sample / max(n, 1)) * (1 << 20))
 
     text = docs.select("doc_id", "text")
-    toxic = text.join(labels.where((F.col("toxic") == 1) & within(n_toxic)).select("doc_id"), "doc_id", "left_semi")
+    examples = labels.where((F.col("toxic") == 1) & within(n_toxic)).select("doc_id")
+    toxic = text.join(F.broadcast(examples), "doc_id", "left_semi")  # about `sample` ids at most
     examples = keep(toxic.withColumn("known", F.lit(True)).union(text.where(within(n_docs)).withColumn("known", F.lit(False)))
                     .dropDuplicates(["text", "known"]))
 
