@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_copies as copies
-from cohortkit.llm import mixing, near_vectors, packing, page_text, toxicity, url_templates, warc
+from cohortkit.llm import licences, mixing, near_vectors, packing, page_text, toxicity, url_templates, warc
 from cohortkit.llm import near_copies as near
 from cohortkit.llm.frames import keep, table
 from cohortkit.session import new_run_dir
@@ -77,3 +77,8 @@ def vector_links(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near.near_copies(table(spark, input_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licence notice that each document holds, if any."""
+    return licences.licence_notices(table(spark, input_dir, "documents"))
