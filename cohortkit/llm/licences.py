@@ -15,8 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Opening notices of common licences.
+#: Notices of common licences; what follows a blank in a name tells notices of one licence apart.
 TEMPLATES = {
+    "MIT line": "Released under the MIT License",
+    "Apache-2.0 line": "Licensed under the Apache License, Version 2.0",
+    "GPL line": "This work is licensed under the GNU General Public License",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
@@ -70,7 +73,7 @@ def licence_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, leas
             rows = []
             for text in map(words, batch):
                 share, name = max((aligned(text, t) / len(t), name) for name, t in wanted.items())
-                rows.append((name if share >= least else None, share))
+                rows.append((name.split()[0] if share >= least else None, share))
             yield pd.DataFrame(rows, columns=["licence", "coverage"])
 
     return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
