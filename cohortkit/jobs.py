@@ -445,3 +445,28 @@ def index_event_resistance(spark: SparkSession, input_dir: str) -> DataFrame:
 def icd_phenotype_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
     """Admissions found by cultures against admissions with a listed diagnosis code."""
     return reports.icd_phenotype_crosstab(open_cohort(spark, input_dir))
+
+
+def surgery_within_30_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Early index events at most 30 days after dated surgery of the same patient."""
+    return corrections.surgery_within_30_days(open_cohort(spark, input_dir))
+
+
+def stated_definition_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Opt-in: one cohort by the clinical definition as stated, every correction applied."""
+    return corrections.stated_definition_cohort(open_cohort(spark, input_dir))
+
+
+def device_days_before_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Device-days in place before the culture of each early index event."""
+    return followup.device_days_before_index(open_cohort(spark, input_dir))
+
+
+def pre_culture_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summary of all readings in the 24 hours before each index event."""
+    return followup.pre_culture_features(open_cohort(spark, input_dir))
+
+
+def excess_stay(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Further days in hospital after hospital-acquired infections, against uninfected stays."""
+    return followup.excess_stay(open_cohort(spark, input_dir))

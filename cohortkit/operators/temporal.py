@@ -38,9 +38,10 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     """Pairs of a point and an interval of the same key with start <= time <= end.
 
     Both bounds are closed. A NULL bound never matches and an interval that ends before
-    it starts matches nothing. With bucket_hours, each interval is listed once per bucket
-    it overlaps and points join on (keys, bucket), so each matching pair is formed exactly
-    once; use bucket_hours=None when the point side has at most a few rows per key.
+    it starts matches nothing. With bucket_hours, an interval is listed once for each bucket
+    it overlaps in which its key has a point, so an open-ended interval costs no more than
+    the points it can meet, and each matching pair is formed exactly once; use
+    bucket_hours=None when the point side has at most a few rows per key.
     """
     keys = list(keys)
     iv = intervals.filter(
@@ -50,11 +51,13 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     inside = F.col(point_time).between(F.col(start), F.col(end))
     if bucket_hours is None:
         return pts.join(iv, keys, "inner").filter(inside)
-    iv = iv.withColumn(
-        _BUCKET,
-        F.explode(F.sequence(time_bucket(start, bucket_hours), time_bucket(end, bucket_hours))),
-    )
     pts = pts.withColumn(_BUCKET, time_bucket(point_time, bucket_hours))
+    # One row per key: its buckets with points, one number each.
+    filled = pts.groupBy(*keys).agg(F.collect_set(_BUCKET).alias("_filled"))
+    first, last = time_bucket(start, bucket_hours), time_bucket(end, bucket_hours)
+    iv = (iv.withColumn("_first", first).withColumn("_last", last).join(filled, keys, "inner")
+          .withColumn(_BUCKET, F.explode(F.filter("_filled", lambda b: b.between(F.col("_first"), F.col("_last")))))
+          .drop("_filled", "_first", "_last"))
     return pts.join(iv, keys + [_BUCKET], "inner").filter(inside).drop(_BUCKET)
 
 
@@ -177,34 +180,29 @@ def interval_coverage(intervals: DataFrame, keys: Sequence[str], start: str, end
     """Per key, the number of merged episodes of its closed intervals and the time they
     cover in microseconds, overlapping or touching intervals counted once.
 
-    Intervals with a NULL bound or an end before the start are skipped. Instead of one
-    sort over a key's whole timeline, each interval is clipped to the time buckets it
-    spans and merged inside (key, bucket): covered time adds up over disjoint buckets,
-    and an episode is counted in the bucket where it begins. A merged run that holds a
-    piece of an interval started in an earlier bucket continues an episode from there.
-    Keys without a valid interval give no row.
+    Intervals with a NULL bound or an end before the start are skipped, as are rows with a
+    NULL key. Instead of one sort over a key's whole timeline, each interval is sorted among
+    those that start in the same time bucket. How far earlier ones reach is a running
+    maximum inside the bucket and another over one row per bucket, so an interval stays one
+    row however long it lasts. It adds the time beyond that reach, and opens an episode if
+    it starts after it. Keys without a valid interval give no row.
     """
     keys = list(keys)
     width = F.lit(int(bucket_hours) * 3_600_000_000)
-    s_us, e_us = "_s_us", "_e_us"
     iv = (intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull()
                            & (F.col(end) >= F.col(start)))
-          .select(*keys, epoch_micros(start).alias(s_us), epoch_micros(end).alias(e_us)))
-    lo_b = F.floor(F.col(s_us) / width).cast("long")
-    hi_b = F.floor(F.col(e_us) / width).cast("long")
-    bucket_start = F.col(_BUCKET) * width
-    pieces = (iv.withColumn(_BUCKET, F.explode(F.sequence(lo_b, hi_b)))
-              .select(*keys, _BUCKET,
-                      F.greatest(F.col(s_us), bucket_start).alias("_ps"),
-                      F.least(F.col(e_us), bucket_start + width).alias("_pe"),
-                      (F.col(s_us) < bucket_start).alias("_carried")))
-    ordered = Window.partitionBy(*keys, _BUCKET).orderBy("_ps", "_pe")
-    reach = F.max("_pe").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("_ps") > reach), 1).otherwise(0)
-    marked = pieces.withColumn("_opens", opens).withColumn(
-        "_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = marked.groupBy(*keys, _BUCKET, "_run").agg(
-        (F.max("_pe") - F.min("_ps")).alias("_len"), F.bool_or("_carried").alias("_carried"))
-    return runs.groupBy(*keys).agg(
-        F.count(F.when(~F.col("_carried"), 1)).alias(episodes_col),
-        F.sum("_len").cast("long").alias(covered_col))
+          .select(*keys, epoch_micros(start).alias("_s_us"), epoch_micros(end).alias("_e_us"))
+          .withColumn(_BUCKET, F.floor(F.col("_s_us") / width).cast("long")))
+    before = (Window.unboundedPreceding, -1)
+    per_bucket = iv.groupBy(*keys, _BUCKET).agg(F.max("_e_us").alias("_top"))
+    per_bucket = per_bucket.select(*keys, _BUCKET, F.max("_top").over(
+        Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(*before)).alias("_carried"))
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy("_s_us", "_e_us").rowsBetween(*before)
+    reach = F.greatest(F.col("_reach"), F.col("_carried"))  # NULL only for the key's first interval
+    return (iv.withColumn("_reach", F.max("_e_us").over(in_bucket))
+            .join(per_bucket, keys + [_BUCKET], "inner")
+            .select(*keys, "_s_us", "_e_us", reach.alias("_reach"))
+            .groupBy(*keys).agg(
+                F.count(F.when(F.col("_reach").isNull() | (F.col("_s_us") > F.col("_reach")), 1)).alias(episodes_col),
+                F.sum(F.greatest(F.lit(0), F.col("_e_us") - F.greatest("_s_us", "_reach"))).cast("long")
+                .alias(covered_col)))

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.timeops import calendar_date, minute_boundaries
-from cohortkit.operators.temporal import next_later_time
-from cohortkit.plans.infection import ADMISSION, SabCohort
+from cohortkit.operators.concepts import keyword_concepts, restrict_to
+from cohortkit.operators.temporal import calendar_window_join, next_later_time
+from cohortkit.plans.infection import ADMISSION, COMMUNITY, HOSPITAL, K, SabCohort
 
 # Factors that bring a neutrophil count to thousands per microlitre, by exact unit text.
 NEUTROPHIL_UNIT_FACTORS = {"K/uL": 1.0, "x10E9/L": 1.0, "#/uL": 0.001}
 
 POST_DISCHARGE_MAX_MIN = 2880
+SURGERY_MAX_DAYS = 30
 
 
 def first_positive_culture(c: SabCohort) -> DataFrame:
@@ -24,14 +26,18 @@ def first_positive_culture(c: SabCohort) -> DataFrame:
                         F.when(late, F.lit("late")).otherwise(F.lit("early")).alias("onset"))
 
 
-def merged_hypotension_episodes(c: SabCohort) -> DataFrame:
+def merged_hypotension_episodes(c: SabCohort, admissions: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive low reading times merged into one spell ending at the first
     normal time. A time is low when any reading there is low.
 
     Consecutive low times share their next normal time, so a spell is the group of low
-    times with the same recovery time: the as-of operator plus one aggregation.
+    times with the same recovery time: the as-of operator plus one aggregation. Given
+    `admissions` (subject_id, hadm_id), only their readings are read.
     """
-    points = (c.systolic_readings.groupBy(*ADMISSION, "charttime")
+    readings = c.systolic_readings
+    if admissions is not None:
+        readings = readings.join(admissions.select(*ADMISSION).distinct(), ADMISSION, "left_semi")
+    points = (readings.groupBy(*ADMISSION, "charttime")
               .agg(F.bool_or("is_low").alias("low")))
     low = F.col("low")
     nxt = next_later_time(points, ADMISSION, "charttime", low, ~low, "recovery_time",
@@ -88,3 +94,59 @@ def hypotension_episode_cohort(c: SabCohort) -> DataFrame:
     most one row; community-acquired rows are appended as in the flagship."""
     at_index = c.in_hypotension(c.hospital_acquired, spells=sustained_episodes(c))
     return c.enriched_from(at_index).unionByName(c.community_rows)
+
+
+def surgery_within_30_days(c: SabCohort, max_days: int = SURGERY_MAX_DAYS) -> DataFrame:
+    """Early index events at most max_days after a surgical procedure of the same patient:
+    K, surgery_date (the latest such date) and days_since_surgery.
+
+    The procedure's recorded date counts, in whatever stay it took place; one on the day of
+    the culture counts, later ones never do.
+    """
+    titles = c.tables.table("d_icd_procedures", ["icd_code", "long_title"])
+    surgical = keyword_concepts(titles, "icd_code", "long_title", any_of=c.params.surgery_title_words)
+    coded = c.tables.table("procedures_icd", ["subject_id", "icd_code", "chartdate"])
+    dates = (restrict_to(coded, surgical, "icd_code", c.dictionary_rows("d_icd_procedures"))
+             .select("subject_id", calendar_date("chartdate").alias("surgery_date")).distinct())
+    near = calendar_window_join(c.early_onset_index.select(*K), dates, ["subject_id"],
+                                "sab_time", "surgery_date", max_days, 0)
+    return (near.groupBy(*K).agg(F.max("surgery_date").alias("surgery_date"))
+            .withColumn("days_since_surgery",
+                        F.date_diff(calendar_date("sab_time"), "surgery_date").cast("long")))
+
+
+def stated_definition_cohort(c: SabCohort) -> DataFrame:
+    """One cohort by the clinical definition as stated, with every correction applied.
+
+    An admission's first positive culture enters it when taken during the stay or within 48
+    hours after discharge, inside a spell of low pressure with at least an hour to go. It
+    is hospital-acquired when late, after discharge, or when any criterion holds; surgery
+    counts by its recorded date and neutrophil counts by their unit.
+    """
+    stays = c.tables.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]).distinct()
+    since_discharge = minute_boundaries("dischtime", "sab_time")
+    first = (first_positive_culture(c).join(stays, ADMISSION, "inner")
+             .filter((F.col("admittime") <= F.col("sab_time")) & (since_discharge <= F.lit(POST_DISCHARGE_MAX_MIN)))
+             .select(*K, "onset", (since_discharge >= 1).alias("_discharged")))
+    spells = merged_hypotension_episodes(c, first).select(
+        *ADMISSION, F.col("spell_start").alias("hypotension_starts"),
+        F.col("recovery_time").alias("hypotension_recover"))
+    left = minute_boundaries("sab_time", "hypotension_recover")
+    low = first.join(spells, ADMISSION, "inner").filter(
+        (F.col("hypotension_starts") <= F.col("sab_time")) & (left >= F.lit(c.params.min_remaining_min)))
+
+    criteria = {"has_device": c.criterion_device, "has_surgery": surgery_within_30_days(c),
+                "has_invasive": c.criterion_invasive, "has_neutropenia": neutropenia_unit_checked(c)}
+    met = None
+    for name, events in criteria.items():
+        part = events.select(*K, F.lit(name).alias("_criterion"))
+        met = part if met is None else met.unionByName(part)
+    met = met.groupBy(*K).agg(*[F.bool_or(F.col("_criterion") == name).alias(name) for name in criteria])
+    coded = c.diagnosis_code_match.withColumn("has_relevant_icd", F.lit(True))
+    rows = (low.join(met, K, "left").join(coded, ADMISSION, "left")
+            .fillna(False, [*criteria, "has_relevant_icd"]))
+    hospital = (F.col("onset") == "late") | F.col("_discharged")
+    for name in criteria:
+        hospital = hospital | F.col(name)
+    return rows.select(*K, F.when(hospital, HOSPITAL).otherwise(COMMUNITY).alias("sab_type"),
+                       "hypotension_starts", "hypotension_recover", *criteria, "has_relevant_icd")

@@ -19,6 +19,11 @@ from tests.conftest import duckdb_over
 CASES = {
     "culture_recurrence": followup_sql.CULTURE_RECURRENCE,
     "device_exposure": followup_sql.DEVICE_EXPOSURE,
+    "device_days_before_index": followup_sql.DEVICE_DAYS_BEFORE_INDEX,
+    "pre_culture_features": followup_sql.PRE_CULTURE_FEATURES,
+    "excess_stay": followup_sql.EXCESS_STAY,
+    "surgery_within_30_days": followup_sql.SURGERY_WITHIN_30_DAYS,
+    "stated_definition_cohort": followup_sql.STATED_DEFINITION_COHORT,
 }
 
 
@@ -79,6 +84,8 @@ def test_interval_coverage_edge_cases(spark):
         # separate episodes in one bucket, and a gap of a second
         (4, day + 1 * h, day + 2 * h), (4, day + 3 * h, day + 4 * h),
         (4, day + 4 * h + dt.timedelta(seconds=1), day + 5 * h),
+        # open-ended, written as the last day there is
+        (6, day, dt.datetime(9999, 12, 31)), (6, day + 900 * h, day + 901 * h),
         # skipped: NULL end, end before start
         (5, day, None), (5, day + 5 * h, day + 4 * h),
     ]

@@ -74,6 +74,7 @@ def test_interval_join_matches_brute_force(spark):
         length = rng.choice([-5, 0, 1, 23, 24, 25, 100])
         end = None if rng.random() < 0.1 else start + dt.timedelta(hours=length)
         intervals.append((j, rng.choice([1, 2, 2]), start, end))
+    intervals.append((60, 1, BASE + dt.timedelta(hours=100), dt.datetime(9999, 12, 31)))  # open-ended
     p = spark.createDataFrame(points, "pid long, k long, t timestamp_ntz")
     i = spark.createDataFrame(intervals, "iid long, k long, s timestamp_ntz, e timestamp_ntz")
     for bucket in (None, 1, 24):
