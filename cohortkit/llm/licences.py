@@ -3,10 +3,14 @@
 Words that occur once in both text and template are anchors. The longest sequence of them
 in the same order on both sides is kept, and the gaps between are aligned the same way.
 The share of the template's words that align is its coverage.
+
+Alignment runs over passages up to about twice as long as the template, so the words have
+to stand together, and a notice that a text repeats is found as well as a single one.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -57,23 +61,44 @@ def aligned(a: list[str], b: list[str]) -> int:
     return total
 
 
+def covered(hits: list[tuple[int, str]], text: list[str], template: list[str], least: float) -> float:
+    """Coverage of `template` by the passage of `text` that has most of it.
+
+    `hits` are the places and words of `text` that any template has. Overlapping passages
+    of four half templates are aligned wherever they hold enough words of the template; 0 if
+    none does.
+    """
+    half, known = -(-len(template) // 2), set(template)
+    held = Counter(i // half for i, w in hits if w in known)
+    best = 0
+    for first in {max(0, b - n) for b in held for n in range(4)}:
+        if sum(held[first + n] for n in range(4)) >= least * len(template):
+            best = max(best, aligned(text[first * half:(first + 4) * half], template))
+    return best / len(template)
+
+
 def licence_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Best covered template of each row of `docs` (doc_id, text): doc_id, licence, coverage.
 
-    `licence` is null below a coverage of `least`; null and empty texts have coverage 0.
+    `licence` is null below a coverage of `least`. Coverage is 0 for null and empty texts, and
+    where no passage has enough words of a template. Other columns are ignored, repeated rows
+    are judged each, and an empty table gives no rows.
     """
     def words(text: str | None) -> list[str]:
-        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
     wanted = {name: words(text) for name, text in templates.items()}
+    known = {w for template in wanted.values() for w in template}
+
+    def best(text: str | None) -> tuple[str | None, float]:
+        found = words(text)
+        hits = [(i, w) for i, w in enumerate(found) if w in known]
+        share, name = max((covered(hits, found, t, least), name) for name, t in wanted.items())
+        return name.split()[0] if share >= least else None, share
 
     @F.pandas_udf("licence string, coverage double")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in map(words, batch):
-                share, name = max((aligned(text, t) / len(t), name) for name, t in wanted.items())
-                rows.append((name.split()[0] if share >= least else None, share))
-            yield pd.DataFrame(rows, columns=["licence", "coverage"])
+            yield pd.DataFrame([best(text) for text in batch], columns=["licence", "coverage"])
 
     return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")

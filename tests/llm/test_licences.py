@@ -9,6 +9,20 @@ def test_alignment():
 
 
 def test_notices(spark):
-    rows = [(1, "start " + TEMPLATES["MIT"] + " end"), (2, None), (3, "")]
-    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["licence"] for r in found} == {1: "MIT", 2: None, 3: None}
+    """Made-up texts around the notices."""
+    mit, line = TEMPLATES["MIT"], TEMPLATES["MIT line"]
+    rows = [
+        (1, "start " + mit + " end", "MIT"),
+        (2, None, None),
+        (3, "", None),
+        (4, f"{line}. " + "the software under test " * 500 + line, "MIT"),  # twice in one text
+        (5, " filler words here ".join(line.split()), None),  # its words, far apart
+        (6, mit.replace("free of charge", "without any charge").upper(), "MIT"),
+        (7, (mit + " ") * 3, "MIT"),
+        (7, TEMPLATES["GPL"].replace(" ", "\n * "), "GPL"),  # an id twice, a comment block
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, licence string")
+    found = licence_notices(docs)
+    assert sorted(map(str, found.select("doc_id", "licence").collect())) == sorted(
+        map(str, docs.select("doc_id", "licence").collect()))
+    assert licence_notices(docs.where("false")).count() == 0
