@@ -146,8 +146,6 @@ class CohortStore:
             touched = stored.join(patients, "subject_id", "left_semi")
         classified = classify_changes(touched, cohort.infection_cohort, MERGE_KEY).persist()
         try:
-            kept = classified.filter(F.col("change") != "delete").drop("change")
-            self.cohort.commit(carried.unionByName(kept), batch_id)
             counts = classified.agg(
                 F.lit(int(batch_id)).cast("long").alias("batch_id"),
                 F.count(F.when(F.col("change") == "insert", 1)).alias("inserted"),
@@ -155,7 +153,10 @@ class CohortStore:
                 F.count(F.when(F.col("change") == "delete", 1)).alias("deleted"))
             folder = self.changes.new_folder(batch_id, "counts")
             counts.write.mode("errorifexists").parquet(folder)
+            # Before the commit, which makes them visible: a stop in between loses nothing.
             self.changes.append(batch_id, folder)
+            kept = classified.filter(F.col("change") != "delete").drop("change")
+            self.cohort.commit(carried.unionByName(kept), batch_id)
         finally:
             classified.unpersist()
             cohort.release()
@@ -167,7 +168,9 @@ class CohortStore:
         return self.cohort.read()
 
     def change_log(self) -> DataFrame:
-        paths = [p for _, p in self.changes.records()]
+        """Change counts of every committed batch; of a batch that ran twice, one set."""
+        committed = {batch for batch, _ in self.cohort.log.records()}
+        paths = [p for batch, p in dict(self.changes.records()).items() if batch in committed]
         if not paths:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)

@@ -108,6 +108,9 @@ class AppendTable:
         attempt = f"{int(batch_id):012d}-{uuid.uuid4().hex}"
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         folders = [self.partition_by, "attempt"] if self.partition_by else ["attempt"]
-        (df.select(*columns, F.lit(attempt).alias("attempt")).write
+        rows = df.select(*columns, F.lit(attempt).alias("attempt"))
+        if self.partition_by:  # few files a folder; a folder with very many rows is split
+            rows = rows.hint("rebalance", self.partition_by)
+        (rows.write
          .partitionBy(*folders).mode("append").parquet(self.rows))
         self.log.append(batch_id, attempt)
