@@ -6,7 +6,9 @@ a key from the second makes the key of one hash table. So 2 x 8 keys serve 64 ta
 64 minhashes do the work of 512. Documents that meet in a table are candidates.
 
 Candidates gather in clusters, and within these the full sets are compared. A large cluster
-is dealt out in pairs of blocks. A block reports the links of a spanning forest, not all pairs.
+is dealt out in blocks that each meet its first block. That links nearly all of a large group
+of copies; only members that it leaves outside the largest part meet all blocks. So the work
+grows with the size of a group, not with its square. Links are reported as spanning forests.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.frames import components, keep
@@ -130,23 +132,46 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame
     tables = met.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
     clusters = keep(components(met.join(keep(tables), "key").select(F.col("row").alias("a"), "b").where("a <> b").distinct()))
 
-    sizes = keep(clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    members = (clusters.join(sizes, "root").join(first.select(F.col("row").alias("id"), "h1", "h2"), "id")
-               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    each = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
-        F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
-    dealt = (members.join(texts.select("h1", "h2", "text").where("text is not null"), ["h1", "h2"])
-             .select("id", "root", "block", "text", F.explode(each).alias("at")).select("id", "root", "block", "text", "at.*"))
-
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
         ids = rows["id"].to_numpy()
         links = _forest(_alike([shingles(x, run) for x in rows["text"]], percent), ids, ids)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = dealt.groupBy("root", "i", "j").applyInPandas(confirm, "a long, b long")
-    parts = components(links).select(F.col("id").alias("row"), "root")
-    roots = first.select("set_name", "row").join(parts, "row", "left").select("set_name", F.coalesce("root", "row").alias("root"))
+    def confirmed(dealt: DataFrame) -> DataFrame:
+        """Links among the members that share a place `at` (i, j) of a cluster."""
+        return keep(dealt.join(texts.select("h1", "h2", "text").where("text is not null"), ["h1", "h2"])
+                    .select("id", "root", "text", F.explode("at").alias("at")).select("id", "root", "text", "at.*")
+                    .groupBy("root", "i", "j").applyInPandas(confirm, "a long, b long"))
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return keep(df.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)))
+
+    def places(i: Column, j: Column, last: Column) -> Column:
+        """Places (i, j), (i, j + 1)... (i, last)."""
+        return F.transform(F.sequence(j, last), lambda k: F.struct(i.alias("i"), k.alias("j")))
+
+    # each block of a cluster meets the first one, which links nearly all of a large group
+    zero, block, last = F.lit(0), F.col("block"), F.col("blocks") - 1
+    members = keep(clusters.join(blocks(clusters, "blocks"), "root")
+                   .join(first.select(F.col("row").alias("id"), "h1", "h2"), "id")
+                   .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    parts = components(confirmed(members.withColumn("at", F.when(block > 0, places(zero, block, block))
+                                                    .otherwise(places(zero, F.least(F.lit(1), last), last)))))
+
+    # members outside the largest part of a cluster then meet all others
+    large = keep(members.where("blocks > 2").join(parts.select("id", F.col("root").alias("part")), "id", "left")
+                 .withColumn("part", F.coalesce("part", "id")))
+    main = large.groupBy("root", "part").count().groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    apart = large.join(main, "root").withColumn("apart", F.col("part") != F.col("main"))
+    others = blocks(apart.where("apart"), "others")
+    if not others.isEmpty():
+        own = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("others")).cast("int")
+        met = F.transform(F.sequence(zero, F.col("others") - 1), lambda i: F.struct(i.alias("i"), block.alias("j")))
+        more = confirmed(apart.join(others, "root").withColumn(
+            "at", F.when(F.col("apart"), F.array_union(met, places(own, zero, last))).otherwise(met)))
+        parts = components(parts.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
+    roots = first.select("set_name", "row").join(parts.withColumnRenamed("id", "row"), "row", "left").select("set_name", F.coalesce("root", "row").alias("root"))
     joined = keep(known.select("row", "doc_id", "n_shingles", "set_name").join(keep(roots), "set_name", "left")
                   .select("doc_id", "n_shingles", F.coalesce("root", "row").alias("root")))
     names = keep(joined.groupBy("root").agg(F.min("doc_id").alias("component_id")))

@@ -61,7 +61,9 @@ def test_exact_copies_of_repeated_rows_and_of_nothing(spark):
     assert exact_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [1024, 6])
+def test_near_copies_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr("cohortkit.llm.near_copies.BLOCK", block)
     texts = _texts()
     rows = near_copies(spark.createDataFrame([(i, t, "a", 1) for i, t in texts.items()], DOCS)).collect()
 
