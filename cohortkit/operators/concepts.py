@@ -1,7 +1,7 @@
 """Concept sets: codes or items chosen by keywords or listed inline, and joins through them.
 
-A concept set drawn from a dictionary can never hold more rows than the dictionary, so its
-size is bounded before it is computed. `bounded_broadcast` uses that bound to decide
+A concept set drawn from a dictionary can never be larger than the dictionary, so its size
+in bytes is bounded before it is computed. `bounded_broadcast` uses that bound to decide
 between a broadcast hash join and the ordinary shuffle join.
 """
 
@@ -17,18 +17,18 @@ from pyspark.sql import types as T
 
 from cohortkit.functions.text import contains_all, contains_any
 
-# Largest number of rows a concept set may have and still be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in memory that a concept set may have and still be broadcast to every executor.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def bounded_broadcast(df: DataFrame, upper_bound_rows: int,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of df only when its proven row bound is within max_rows.
+def bounded_broadcast(df: DataFrame, upper_bound_bytes: int,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast of df only when its proven size bound is within max_bytes.
 
     Beyond the bound the frame is returned unhinted and Spark plans a shuffle join
     (or its adaptive planner broadcasts it once the measured size allows).
     """
-    return F.broadcast(df) if upper_bound_rows <= max_rows else df
+    return F.broadcast(df) if upper_bound_bytes <= max_bytes else df
 
 
 def keyword_filter(df: DataFrame, text_col: str, all_of: Sequence[str] | None = None,

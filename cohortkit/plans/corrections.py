@@ -106,7 +106,7 @@ def surgery_within_30_days(c: SabCohort, max_days: int = SURGERY_MAX_DAYS) -> Da
     titles = c.tables.table("d_icd_procedures", ["icd_code", "long_title"])
     surgical = keyword_concepts(titles, "icd_code", "long_title", any_of=c.params.surgery_title_words)
     coded = c.tables.table("procedures_icd", ["subject_id", "icd_code", "chartdate"])
-    dates = (restrict_to(coded, surgical, "icd_code", c.dictionary_rows("d_icd_procedures"))
+    dates = (restrict_to(coded, surgical, "icd_code", c.dictionary_bytes("d_icd_procedures"))
              .select("subject_id", calendar_date("chartdate").alias("surgery_date")).distinct())
     near = calendar_window_join(c.early_onset_index.select(*K), dates, ["subject_id"],
                                 "sab_time", "surgery_date", max_days, 0)

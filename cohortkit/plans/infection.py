@@ -71,7 +71,7 @@ COHORT_SCHEMA = T.StructType([
     T.StructField("sab_type", T.StringType()),
 ])
 
-# Dictionary tables: fixed-size lookups whose row counts bound every concept set.
+# Dictionary tables: lookups whose sizes bound every concept set.
 DICTIONARIES = ("d_items", "d_labitems", "d_icd_procedures")
 
 # Constants of a community-acquired cohort row; every other evidence column is NULL.
@@ -110,11 +110,11 @@ class SabCohort:
 
     # -- dictionary bounds -------------------------------------------------------------
 
-    def dictionary_rows(self, name: str) -> int:
-        """Row count of a dictionary table: the proven bound of any concept set drawn
-        from it. The three dictionaries are counted together in one small job."""
+    def dictionary_bytes(self, name: str) -> int:
+        """Size of a dictionary table in memory: the proven bound of any concept set drawn
+        from it. The three dictionaries are measured together in one small job."""
         if name not in self._bounds:
-            self._bounds.update(self.tables.row_counts(DICTIONARIES))
+            self._bounds.update(self.tables.table_bytes(DICTIONARIES))
         return self._bounds[name]
 
     # -- index events ------------------------------------------------------------------
@@ -180,7 +180,7 @@ class SabCohort:
         items = keyword_concepts(events, "itemid", "ordercategoryname",
                                  any_of=self.params.device_category_words)
         known = self.tables.table("d_items", ["itemid"])
-        return items.join(bounded_broadcast(known, self.dictionary_rows("d_items")),
+        return items.join(bounded_broadcast(known, self.dictionary_bytes("d_items")),
                           "itemid", "left_semi")
 
     def device_intervals(self, extra: tuple[str, ...] = ("orderid",)) -> DataFrame:
@@ -189,7 +189,7 @@ class SabCohort:
             "procedureevents",
             [*extra, "subject_id", "hadm_id", "itemid", "starttime", "endtime"],
         )
-        return restrict_to(events, self.device_concepts, "itemid", self.dictionary_rows("d_items"))
+        return restrict_to(events, self.device_concepts, "itemid", self.dictionary_bytes("d_items"))
 
     @cached_property
     def criterion_device(self) -> DataFrame:
@@ -212,7 +212,7 @@ class SabCohort:
         titles = keyword_filter(self.tables.table("d_icd_procedures", ["icd_code", "long_title"]),
                                 "long_title", any_of=p.surgery_title_words)
         admissions = self.tables.table("admissions", ["hadm_id", "admittime"])
-        return (codes.join(bounded_broadcast(titles, self.dictionary_rows("d_icd_procedures")),
+        return (codes.join(bounded_broadcast(titles, self.dictionary_bytes("d_icd_procedures")),
                            "icd_code", "inner")
                 .join(admissions, "hadm_id", "inner")
                 .select("subject_id", "hadm_id", "icd_code", "admittime",
@@ -257,7 +257,7 @@ class SabCohort:
         labs = self.tables.table(
             "labevents", [*extra, "subject_id", "itemid", "charttime", "valuenum", *more])
         return restrict_to(labs, self.neutrophil_concepts, "itemid",
-                           self.dictionary_rows("d_labitems"))
+                           self.dictionary_bytes("d_labitems"))
 
     def low_neutrophil_results(self, extra: tuple[str, ...] = ("labevent_id",)) -> DataFrame:
         """Neutrophil counts below the threshold, with their calendar date."""
@@ -351,7 +351,7 @@ class SabCohort:
     def systolic_readings_below(self, threshold: float) -> DataFrame:
         charts = self.tables.table(
             "chartevents", ["subject_id", "hadm_id", "itemid", "charttime", "valuenum"])
-        charts = restrict_to(charts, self.systolic_concepts, "itemid", self.dictionary_rows("d_items"))
+        charts = restrict_to(charts, self.systolic_concepts, "itemid", self.dictionary_bytes("d_items"))
         return (charts.filter(F.col("valuenum").isNotNull())
                 .select("subject_id", "hadm_id", "charttime",
                         F.col("valuenum").alias("sbp_value"),

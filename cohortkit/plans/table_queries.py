@@ -66,7 +66,7 @@ def multiway_join(c: SabCohort) -> DataFrame:
     codes = c.tables.table("procedures_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"])
     titles = c.tables.table("d_icd_procedures", ["icd_code", "long_title"])
     adm = c.tables.table("admissions", ["hadm_id", "admittime"])
-    return (codes.join(bounded_broadcast(titles, c.dictionary_rows("d_icd_procedures")),
+    return (codes.join(bounded_broadcast(titles, c.dictionary_bytes("d_icd_procedures")),
                        "icd_code", "inner")
             .join(adm, "hadm_id", "inner")
             .select("subject_id", "hadm_id", "icd_code", "icd_version", "long_title", "admittime"))
@@ -75,7 +75,7 @@ def multiway_join(c: SabCohort) -> DataFrame:
 def dictionary_join(c: SabCohort) -> DataFrame:
     labs = c.tables.table("labevents", ["labevent_id", "itemid"])
     items = c.tables.table("d_labitems", ["itemid", "label", "fluid"])
-    return (labs.join(bounded_broadcast(items, c.dictionary_rows("d_labitems")), "itemid", "inner")
+    return (labs.join(bounded_broadcast(items, c.dictionary_bytes("d_labitems")), "itemid", "inner")
             .select("labevent_id", "itemid", "label", "fluid"))
 
 

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.sources.schemas import CLINICAL_TABLES, DECLARED, KNOWN, SchemaMismatch
 
@@ -45,6 +46,15 @@ def load_table(spark: SparkSession, base_dir: str, name: str,
     return check_columns(spark.read.parquet(table_path(base_dir, name)), name, columns)
 
 
+def size_in_memory(df: DataFrame) -> DataFrame:
+    """One row (n): bytes that the rows of df take in a hash table, rather more than less."""
+    per_row = F.lit(32 + 16 * len(df.columns))
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            per_row += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return df.agg(F.coalesce(F.sum(per_row.cast("long")), F.lit(0)).alias("n"))
+
+
 class ClinicalTables:
     """The ten input tables of one dataset, read lazily by declared or named columns.
 
@@ -75,11 +85,9 @@ class ClinicalTables:
         for name in CLINICAL_TABLES:
             self.table(name)
 
-    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
-        """Row counts of several tables in one job (Parquet answers from file footers)."""
-        names = list(names)
-        parts = [self.raw(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-                 for n in names]
+    def table_bytes(self, names: Iterable[str]) -> dict[str, int]:
+        """Sizes in memory of several tables' declared columns, measured in one job."""
+        parts = [size_in_memory(self.table(n)).select(F.lit(n).alias("t"), "n") for n in names]
         return {r.t: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
 
     def __getattr__(self, name: str) -> DataFrame:

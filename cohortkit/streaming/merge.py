@@ -54,6 +54,8 @@ def classify_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFram
 
 # Dictionaries can change any patient's rows; every other table carries the patient.
 GLOBAL_TABLES = ("d_items", "d_labitems", "d_icd_procedures")
+# Other patients' cultures can name an admission, so admissions are read whole.
+UNSPLIT_TABLES = (*GLOBAL_TABLES, "admissions")
 
 
 class CohortStore:
@@ -65,16 +67,27 @@ class CohortStore:
     procedure row makes an item a device for the first time, patients with procedures of
     that item. Those patients are recomputed from their own rows and merged; the rest of
     the stored table is carried over. A batch with dictionary rows recomputes everyone.
+
+    Received rows are stored in `patient_folders` folders by a hash of the patient, and a
+    batch rereads only the folders of the patients it touches. The number has to stay the
+    same for the life of a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, params: PhenotypeParams = DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, root: str, params: PhenotypeParams = DEFAULT_PARAMS,
+                 patient_folders: int = 256):
         self.spark = spark
+        self.folder = F.pmod(F.xxhash64("subject_id"), F.lit(patient_folders)).cast("int")
         self.root = root.rstrip("/")
         self.params = params
         self.cohort = SnapshotTable(spark, f"{self.root}/cohort", COHORT_SCHEMA)
         self.changes = CommitLog(spark, f"{self.root}/changes")
-        self.inputs = {name: AppendTable(spark, f"{self.root}/inputs/{name}", declared_struct(name))
-                       for name in CLINICAL_TABLES}
+        self.inputs = {}
+        for name in CLINICAL_TABLES:
+            schema, split = declared_struct(name), name not in UNSPLIT_TABLES
+            if split:
+                schema = T.StructType([*schema.fields, T.StructField("patient_folder", T.IntegerType())])
+            self.inputs[name] = AppendTable(spark, f"{self.root}/inputs/{name}", schema,
+                                            partition_by="patient_folder" if split else None)
 
     def received(self) -> ClinicalTables:
         return ClinicalTables(self.spark, frames={n: t.read() for n, t in self.inputs.items()})
@@ -113,9 +126,11 @@ class CohortStore:
         """The cohort over the given patients' rows; device status still comes from all
         procedure rows, and admissions also by the admission ids their cultures name."""
         frames = {n: received.raw(n) for n in GLOBAL_TABLES}
+        folders = [r.f for r in patients.select(self.folder.alias("f")).distinct().collect()]
         for name in CLINICAL_TABLES:
-            if name not in GLOBAL_TABLES and name != "admissions":
-                frames[name] = received.raw(name).join(patients, "subject_id", "left_semi")
+            if name not in UNSPLIT_TABLES:
+                frames[name] = (received.raw(name).filter(F.col("patient_folder").isin(folders))
+                                .join(patients, "subject_id", "left_semi"))
         named = frames["microbiologyevents"].select("hadm_id").distinct().withColumn("_named", F.lit(True))
         mine = patients.withColumn("_mine", F.lit(True))
         frames["admissions"] = (received.raw("admissions").join(mine, "subject_id", "left")
@@ -131,7 +146,10 @@ class CohortStore:
         if self.cohort.log.applied(batch_id):
             return None
         for name, df in frames.items():
-            self.inputs[name].append(check_columns(df, name, declared_struct(name).names), batch_id)
+            rows = check_columns(df, name, declared_struct(name).names)
+            if name not in UNSPLIT_TABLES:
+                rows = rows.withColumn("patient_folder", self.folder)
+            self.inputs[name].append(rows, batch_id)
         received = self.received()
         patients = self.affected_patients(batch_id, frames, received)
         stored = self.cohort.read()

@@ -20,6 +20,7 @@ from cohortkit.operators.concepts import bounded_broadcast
 from cohortkit.operators.temporal import next_later_time
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
 from cohortkit.sources.schemas import KNOWN
+from cohortkit.sources.tables import size_in_memory
 from cohortkit.streaming.store import AppendTable, SnapshotTable
 
 ADMISSION = ["subject_id", "hadm_id"]
@@ -104,7 +105,7 @@ def start_recovery_stream(spark: SparkSession, source_path: str, d_items: DataFr
     """Start the stream over chart files under source_path (a folder or glob)."""
     items = (d_items.filter(contains_all("label", params.systolic_label_words))
              .select("itemid").distinct())
-    items_bound = d_items.count()
+    items_bound = size_in_memory(d_items.select("itemid")).first()["n"]
     reader = spark.readStream.schema(reading_stream_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
