@@ -11,7 +11,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # No broadcast from static size estimates, which undercount after explode and
-    # filters. A side is broadcast when its size is proven: by a dictionary's row count
+    # filters. A side is broadcast when its size is proven: by a dictionary's size
     # (an explicit hint, see operators.concepts) or by the measured output of its
     # finished stage, within the adaptive threshold.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
