@@ -132,15 +132,17 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame
     tables = met.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
     clusters = keep(components(met.join(keep(tables), "key").select(F.col("row").alias("a"), "b").where("a <> b").distinct()))
 
+    # each text once: tasks drop its copies before the shuffle, so a very common one fills no group
+    different = texts.where("text is not null").select("h1", "h2", "text").dropDuplicates(["h1", "h2"])
+
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("id")
         ids = rows["id"].to_numpy()
         links = _forest(_alike([shingles(x, run) for x in rows["text"]], percent), ids, ids)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def confirmed(dealt: DataFrame) -> DataFrame:
         """Links among the members that share a place `at` (i, j) of a cluster."""
-        return keep(dealt.join(texts.select("h1", "h2", "text").where("text is not null"), ["h1", "h2"])
+        return keep(dealt.join(different, ["h1", "h2"])
                     .select("id", "root", "text", F.explode("at").alias("at")).select("id", "root", "text", "at.*")
                     .groupBy("root", "i", "j").applyInPandas(confirm, "a long, b long"))
 

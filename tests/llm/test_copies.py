@@ -78,6 +78,18 @@ def test_near_copies_match_all_pairs(spark, monkeypatch, block):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_text_is_compared_once(spark, monkeypatch):
+    from pyspark.sql import GroupedData
+
+    compared, apply = [], GroupedData.applyInPandas
+    monkeypatch.setattr(GroupedData, "applyInPandas", lambda self, *how: compared.append(self._df.count()) or apply(self, *how))
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = [(i, text, "", 0) for i in range(500)] + [(500, text + " more", "", 0)]
+    rows = near_copies(spark.createDataFrame(docs, DOCS)).collect()
+    assert len(rows) == 501 and {r["component_id"] for r in rows} == {0}
+    assert compared == [2]
+
+
 def test_shingles_split_words_at_ascii_space_only():
     assert len(shingles("a b c d e f")) == 2
     assert (shingles("A b\x0bc") == shingles("a  B C")).all()
