@@ -26,15 +26,17 @@ def _names(contents: DataFrame, *by: str) -> DataFrame:
             .withColumn("name", F.monotonically_increasing_id()))
 
 
-def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES, key: str | None = None) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, row, n_chars, text_sha256, depth, name.
 
     Rows have equal (depth, name) exactly when their texts are equal without white space;
-    a null text counts as empty. `row` tells repeated or null ids apart, `n_chars` is the
-    length of the original text, `text_sha256` the digest of the text without white space.
+    a null text counts as empty. `row` tells repeated or null ids apart (it is the column `key`
+    if one is named), `n_chars` is the length of the original text, `text_sha256` the digest of
+    the text without white space.
     """
     squeezed = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE + "+", "").cast("binary")
-    texts = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+    number = F.col(key) if key else F.monotonically_increasing_id()
+    texts = docs.select("doc_id", number.alias("row"), F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
                         squeezed.alias("bytes"))
     blocks = F.transform(
         F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.length("bytes") - 1) / block_bytes)).cast("int")),
@@ -52,7 +54,7 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             break
         seed += 1
 
-    facts = keep(texts.select("doc_id", F.monotonically_increasing_id().alias("row"), "n_chars",
+    facts = keep(texts.select("doc_id", "row", "n_chars",
                               F.sha2("bytes", 256).alias("text_sha256"),
                               F.transform(blocks, lambda block: key(block)).alias("keys")))
     left = facts.agg(F.max(F.size("keys"))).first()[0] or 0
@@ -74,17 +76,19 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return facts.drop("keys").join(names, "row")
 
 
-def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, key: str | None = None) -> DataFrame:
     """Groups of documents whose texts are equal but for white space.
 
     `docs` needs doc_id and text; other columns are ignored. Returns one row per row of
     `docs`: doc_id, keep_id (the longest original text of the group, then the smallest
     id), group_size, kept, text_sha256. A null text counts as empty, and empty texts are
     copies of each other. Of repeated rows one is kept. An empty table gives no rows.
+    A column `key` of distinct longs, if named, is returned too.
     """
-    named = keep(text_names(docs, block_bytes))
+    named = keep(text_names(docs, block_bytes, key))
     best = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id"), F.col("row")))
     groups = keep(named.groupBy("depth", "name").agg(F.count("*").alias("group_size"), best.alias("best")))
     return (named.join(groups, ["depth", "name"])
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-                    (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"))
+                    (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256",
+                    *([F.col("row").alias(key)] if key else [])))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.session import shared_root
+from cohortkit.session import new_run_dir, shared_root
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
@@ -28,6 +28,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def keyed(df: DataFrame, name: str = "_row") -> DataFrame:
+    """`df` with a distinct long for each row, written with the rows so that all readers see the same.
+
+    It tells rows apart whose ids are null or repeated.
+    """
+    folder = new_run_dir(df.sparkSession, "keyed-rows")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def numbered(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """`df` with its rows numbered 0, 1, 2... in `order`, without gathering them in one task.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.frames import WORD, keep, numbered
+from cohortkit.llm.frames import WORD, keep, keyed, numbered
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -66,7 +66,7 @@ def _settle(words: np.ndarray, part: np.ndarray, random: np.random.Generator) ->
 
 
 def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
-            seed: int = 0) -> DataFrame:
+            seed: int = 0, key: str | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     `docs` needs doc_id, text and source; other columns are ignored. Returns one row per
@@ -74,13 +74,15 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int
     (words, of its source) and taken (words, repeats counted). `taken` is a whole number
     of copies, save for one document of each source that the rounding leaves open and
     the mix takes in part. The choice depends on ids, sizes and `seed` alone. Documents
-    without words, and an empty table, take nothing.
+    without words, and an empty table, take nothing. A column `key` of distinct longs, if
+    named, is returned too.
     """
-    sized = keep(docs.select("doc_id", "source", F.monotonically_increasing_id().alias("row"),
+    extra = [F.col("row").alias(key)] if key else []
+    sized = keep(docs.select("doc_id", "source", (F.col(key) if key else F.monotonically_increasing_id()).alias("row"),
                              F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")))
     if sized.isEmpty():
         return sized.select("doc_id", "size", F.col("size").alias("source_size"),
-                            F.col("size").cast("double").alias("target"), F.col("size").alias("taken"))
+                            F.col("size").cast("double").alias("target"), F.col("size").alias("taken"), *extra)
     targets = keep(source_targets(sized, weights, max_copies))
     per_doc = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     groups = F.ceil(F.col("n_docs") / GROUP)
@@ -112,19 +114,20 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int
     more = more.select("row", F.round(F.col("part") * F.col("size")).cast("long").alias("more"))
     return (planned.join(more, "row", "left")
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("whole") * F.col("size") + F.coalesce("more", F.lit(0))).cast("long").alias("taken")))
+                    (F.col("whole") * F.col("size") + F.coalesce("more", F.lit(0))).cast("long").alias("taken"), *extra))
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it, with the columns of `docs`.
 
     A document taken in part keeps its first words, with the white space between them.
-    Of rows that repeat an id one is used.
+    Rows that repeat an id, or have none, count each.
     """
-    taken = mixture(docs, **how).where("taken > 0").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    rows = keyed(docs)
+    taken = mixture(rows, key="_row", **how).where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    each = (docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    each = (rows.join(taken, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))))
 

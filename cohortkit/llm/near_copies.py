@@ -97,7 +97,7 @@ def _alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * both >= percent * (sizes[:, None] + sizes - both)
 
 
-def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN, key: str | None = None) -> DataFrame:
     """Groups of documents linked by sets of word runs that are `percent` % alike or more.
 
     `docs` needs doc_id and text; other columns are ignored. Returns one row per row of
@@ -106,6 +106,8 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame
     confirmed on the full sets. A null, empty or wordless text has an empty set and links
     with nothing. Rows that repeat an id are linked by their own texts. Two documents that
     are 85 % alike meet in a table with a probability over 0.99; more alike ones, more surely.
+    A column `key` of distinct longs, if named, is returned too, and `kept` then holds for
+    exactly one row of each group, also where ids are null or repeated.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -119,8 +121,9 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame
                     names=["row", "doc_id", "h1", "h2", "n_shingles", "set_name", "keys"])
 
     # two hashes find a text again in the second reading
-    texts = docs.select("doc_id", F.xxhash64(F.lit(1), "text").alias("h1"), F.xxhash64(F.lit(2), "text").alias("h2"), "text")
-    known = keep(texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "h1", "h2", "text")
+    texts = docs.select("doc_id", F.xxhash64(F.lit(1), "text").alias("h1"), F.xxhash64(F.lit(2), "text").alias("h2"), "text",
+                        (F.col(key) if key else F.monotonically_increasing_id()).alias("row"))
+    known = keep(texts.select("row", F.col("doc_id").cast("long"), "h1", "h2", "text")
                  .mapInArrow(describe, "row long, doc_id long, h1 long, h2 long, n_shingles long, set_name binary, keys array<long>"))
 
     # equal sets need one comparison only
@@ -175,7 +178,9 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN) -> DataFrame
         parts = components(parts.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
     roots = first.select("set_name", "row").join(parts.withColumnRenamed("id", "row"), "row", "left").select("set_name", F.coalesce("root", "row").alias("root"))
     joined = keep(known.select("row", "doc_id", "n_shingles", "set_name").join(keep(roots), "set_name", "left")
-                  .select("doc_id", "n_shingles", F.coalesce("root", "row").alias("root")))
-    names = keep(joined.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+                  .select("row", "doc_id", "n_shingles", F.coalesce("root", "row").alias("root")))
+    stays = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    names = keep(joined.groupBy("root").agg(F.min("doc_id").alias("component_id"), stays.alias("stays")))
+    kept = F.col("row") == F.col("stays") if key else F.col("doc_id").eqNullSafe(F.col("component_id"))
     return (joined.join(names, "root")
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", kept.alias("kept"), *([F.col("row").alias(key)] if key else [])))

@@ -11,19 +11,21 @@ all but the last return the columns of documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_copies, mixing, near_copies, packing, toxicity
-from cohortkit.llm.frames import table
+from cohortkit.llm.frames import keyed, table
 from cohortkit.llm.jobs import TOKENIZER_FILE
 from cohortkit.session import new_run_dir
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is among `kept`; of rows that repeat an id, one."""
-    return docs.dropDuplicates(["doc_id"]).join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of `docs` that `judge` marks as kept, told apart by a key and not by their ids."""
+    rows = keyed(docs)
+    return rows.join(judge(rows, key="_row").where("kept").select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +36,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts differ in white space at most."""
-    return _only(docs, exact_copies.exact_copies(docs).where("kept"))
+    return _kept(docs, exact_copies.exact_copies)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 85 % of its runs of five words."""
-    return _only(docs, near_copies.near_copies(docs).where("kept"))
+    return _kept(docs, near_copies.near_copies)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,6 +97,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert train(docs.limit(0), labels.limit(0)).score(None) < 0.5
 
 
+def test_stages_keep_rows_without_an_id_of_their_own(spark):
+    """Null and repeated ids, each with a text of its own, and one near copy under the same id."""
+    import corpus_pipeline
+
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3] + " more")]
+    docs = spark.createDataFrame([(i, t, "s", "") for i, t in rows], DOCS)
+    assert {r["text"] for r in corpus_pipeline.without_exact_copies(spark, docs, "").collect()} == {t for _, t in rows}
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert len(left) == 4 and {r["text"][0] for r in left} == set("abcd")
+    assert {r["text"] for r in mixed_documents(docs).collect()} == {t for _, t in rows}
+
+
 def test_pipeline_stages(spark, root):
     import corpus_pipeline
 
