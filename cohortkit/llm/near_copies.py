@@ -3,7 +3,8 @@
 A document is the set of its runs of five words. Two small collections of band keys are
 computed for it, each key from a few minhashes, and every pair of a key from the first and
 a key from the second makes the key of one hash table. So 2 x 8 keys serve 64 tables, and
-64 minhashes do the work of 512. Documents that meet in a table are candidates.
+64 minhashes do the work of 512. Documents that meet in a table are candidates. The less
+alike documents may be, the more keys are used.
 
 Candidates gather in clusters, and within these the full sets are compared. A large cluster
 is dealt out in blocks that each meet its first block. That links nearly all of a large group
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,10 +29,10 @@ from cohortkit.llm.frames import components, keep
 from cohortkit.llm.near_vectors import _forest
 
 RUN = 5
-KEYS, HASHES = 8, 4  # keys in each collection, minhashes in a key
+HASHES = 4  # minhashes in a key
+MISSED = 0.003  # most of the pairs just alike enough that may share no key of a collection
 BLOCK = 1024
 CACHED_WORDS = 500_000
-_ODD = np.random.default_rng(5).integers(0, 1 << 63, (2 * KEYS * HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _WordHashes(dict):
@@ -68,13 +71,24 @@ def shingles(text: str | None, run: int = RUN) -> np.ndarray:
     return total[np.append(True, total[1:] != total[:-1])]
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """The keys of both collections for a set of hashes that isn't empty."""
-    least = np.full(len(_ODD), np.iinfo(np.uint64).max, np.uint64)
+def keys_for(percent: int) -> int:
+    """Keys that each collection needs to find pairs that are `percent` % alike: 8 for 85, 12 for 80."""
+    return next(n for n in count(1) if (1 - (percent / 100) ** HASHES) ** n <= MISSED)
+
+
+@cache
+def _odd(keys: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 1 << 63, (2 * keys * HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_keys(found: np.ndarray, keys: int) -> np.ndarray:
+    """The `keys` keys of each of both collections for a set of hashes that isn't empty."""
+    odd = _odd(keys)
+    least = np.full(len(odd), np.iinfo(np.uint64).max, np.uint64)
     for part in np.array_split(found, len(found) // 2048 + 1):  # hashes already: a product permutes them
-        np.minimum(least, (_ODD * part).min(1), out=least)
-    key = np.zeros(2 * KEYS, np.uint64)
-    for column in least.reshape(2 * KEYS, HASHES).T:
+        np.minimum(least, (odd * part).min(1), out=least)
+    key = np.zeros(2 * keys, np.uint64)
+    for column in least.reshape(2 * keys, HASHES).T:
         key = _mixed(key + column)
     return key.view(np.int64)
 
@@ -105,16 +119,19 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN, key: str | N
     reaches by links, itself included) and kept (whether that is itself). Links are
     confirmed on the full sets. A null, empty or wordless text has an empty set and links
     with nothing. Rows that repeat an id are linked by their own texts. Two documents that
-    are 85 % alike meet in a table with a probability over 0.99; more alike ones, more surely.
+    are just `percent` % alike meet in a table with a probability over 0.99; more alike ones,
+    more surely.
     A column `key` of distinct longs, if named, is returned too, and `kept` then holds for
     exactly one row of each group, also where ids are null or repeated.
     """
+    n_keys = keys_for(percent)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
                 sets = [shingles(x, run) for x in batch.column("text").to_pylist()]
                 names = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                keys = [band_keys(s).tolist() if len(s) else [] for s in sets]
+                keys = [band_keys(s, n_keys).tolist() if len(s) else [] for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c) for c in ("row", "doc_id", "h1", "h2")]
                     + [pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
@@ -129,8 +146,8 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN, key: str | N
     # equal sets need one comparison only
     first = keep(known.where("set_name is not null").groupBy("set_name")
                  .agg(F.min(F.struct("row", "h1", "h2", "keys")).alias("d"))).select("set_name", "d.*")
-    pair = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(KEYS - 1)), lambda i: F.transform(
-        F.sequence(F.lit(0), F.lit(KEYS - 1)), lambda j: F.xxhash64(i, j, F.get("keys", i), F.get("keys", j + KEYS))))))
+    pair = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n_keys - 1)), lambda i: F.transform(
+        F.sequence(F.lit(0), F.lit(n_keys - 1)), lambda j: F.xxhash64(i, j, F.get("keys", i), F.get("keys", j + n_keys))))))
     met = first.select("row", pair.alias("key"))
     tables = met.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
     clusters = keep(components(met.join(keep(tables), "key").select(F.col("row").alias("a"), "b").where("a <> b").distinct()))

@@ -110,6 +110,15 @@ def test_stages_keep_rows_without_an_id_of_their_own(spark):
     assert {r["text"] for r in mixed_documents(docs).collect()} == {t for _, t in rows}
 
 
+def test_near_copies_stage_drops_copies_that_are_80_percent_alike(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(204)]  # 200 runs; new last words leave 180 of 220, or 150 of 250
+    docs = [(0, words), (1, words[:184] + ["x"] * 4 + [f"x{i}" for i in range(16)]), (2, words[:154] + [f"y{i}" for i in range(50)])]
+    table = spark.createDataFrame([(i, " ".join(w), "s", "") for i, w in docs], DOCS)
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, table, "").collect()} == {0, 2}
+
+
 def test_pipeline_stages(spark, root):
     import corpus_pipeline
 
