@@ -20,15 +20,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Notices of common licences; what follows a blank in a name tells notices of one licence apart.
+#: A passage needs all words between asterisks, which tell a licence from its relatives.
 TEMPLATES = {
-    "MIT line": "Released under the MIT License",
-    "Apache-2.0 line": "Licensed under the Apache License, Version 2.0",
-    "GPL line": "This work is licensed under the GNU General Public License",
+    "MIT line": "Released under the *MIT* License",
+    "BSD line": "Released under the *BSD* License",
+    "ISC line": "Released under the *ISC* License",
+    "Apache-2.0 line": "Licensed under the *Apache* License, Version 2.0",
+    "GPL line": "This work is licensed under the GNU *General* Public License",
+    "LGPL line": "This work is licensed under the GNU *Lesser* General Public License",
+    "AGPL line": "This work is licensed under the GNU *Affero* General Public License",
+    "MPL line": "Licensed under the *Mozilla* Public License, Version 2.0",
+    "EPL line": "Licensed under the *Eclipse* Public License, Version 2.0",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "Apache-2.0": "Licensed under the *Apache* License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU *General* Public License",
+    "LGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU *Lesser* General Public License",
+    "LGPL library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU *Lesser* General Public License",
+    "LGPL 2": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU *Library* General Public License",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU *Affero* General Public License",
+    "MPL": "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "CC0 line": "Licensed under *CC0* 1.0",
+    "CC0": "Licensed under *Creative* *Commons* *Zero*",
 }
+for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution ShareAlike", "BY-NC": "Attribution NonCommercial",
+                      "BY-ND": "Attribution NoDerivatives", "BY-NC-SA": "Attribution NonCommercial ShareAlike",
+                      "BY-NC-ND": "Attribution NonCommercial NoDerivatives"}.items():
+    TEMPLATES[f"CC-{_short} line"] = f"Licensed under *CC* *{_short.replace('-', '* *')}* 4.0"
+    TEMPLATES[f"CC-{_short}"] = f"Licensed under a *Creative* *Commons* *{_long.replace(' ', '* *')}* 4.0 International License"
 
 
 def aligned(a: list[str], b: list[str]) -> int:
@@ -61,19 +82,22 @@ def aligned(a: list[str], b: list[str]) -> int:
     return total
 
 
-def covered(hits: list[tuple[int, str]], text: list[str], template: list[str], least: float) -> float:
+def covered(hits: list[tuple[int, str]], text: list[str], template: list[str], least: float,
+            needed: frozenset[str] = frozenset()) -> float:
     """Coverage of `template` by the passage of `text` that has most of it.
 
     `hits` are the places and words of `text` that any template has. Overlapping passages
-    of four half templates are aligned wherever they hold enough words of the template; 0 if
-    none does.
+    of four half templates are aligned wherever they hold the `needed` words and enough words
+    of the template; 0 if none does.
     """
     half, known = -(-len(template) // 2), set(template)
     held = Counter(i // half for i, w in hits if w in known)
     best = 0
     for first in {max(0, b - n) for b in held for n in range(4)}:
         if sum(held[first + n] for n in range(4)) >= least * len(template):
-            best = max(best, aligned(text[first * half:(first + 4) * half], template))
+            passage = text[first * half:(first + 4) * half]
+            if needed.issubset(passage):
+                best = max(best, aligned(passage, template))
     return best / len(template)
 
 
@@ -81,19 +105,23 @@ def licence_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, leas
     """Best covered template of each row of `docs` (doc_id, text): doc_id, licence, coverage.
 
     `licence` is null below a coverage of `least`. Coverage is 0 for null and empty texts, and
-    where no passage has enough words of a template. Other columns are ignored, repeated rows
+    where no passage has enough words of a template. Of templates covered alike the longest
+    counts, so a relative with more words in its name is not taken for the plain licence. Other columns are ignored, repeated rows
     are judged each, and an empty table gives no rows.
     """
     def words(text: str | None) -> list[str]:
         return re.findall(r"[^\W_]+", (text or "").lower())
 
     wanted = {name: words(text) for name, text in templates.items()}
+    needed = {name: frozenset(words(" ".join(re.findall(r"\*(.+?)\*", text)))) for name, text in templates.items()}
     known = {w for template in wanted.values() for w in template}
 
     def best(text: str | None) -> tuple[str | None, float]:
         found = words(text)
         hits = [(i, w) for i, w in enumerate(found) if w in known]
-        share, name = max((covered(hits, found, t, least), name) for name, t in wanted.items())
+        held = {w for _, w in hits}
+        share, _, name = max((covered(hits, found, t, least, needed[name]), len(t), name) if needed[name] <= held
+                             and sum(w in held for w in t) >= least * len(t) else (0.0, 0, "") for name, t in wanted.items())
         return name.split()[0] if share >= least else None, share
 
     @F.pandas_udf("licence string, coverage double")

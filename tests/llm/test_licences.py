@@ -26,3 +26,22 @@ def test_notices(spark):
     assert sorted(map(str, found.select("doc_id", "licence").collect())) == sorted(
         map(str, docs.select("doc_id", "licence").collect()))
     assert licence_notices(docs.where("false")).count() == 0
+
+
+def test_relatives_are_told_apart(spark):
+    """Made-up texts around common notices."""
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    rows = [
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC"), ("Licensed under CC BY 4.0.", "CC-BY"), ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL"),
+        ("It is licensed under the GNU Lesser General Public License, version 3.", "LGPL"),
+        ("This program is free software: " + gnu.format("General Public License"), "GPL"),
+        ("This program is free software: " + gnu.format("Lesser General Public License"), "LGPL"),
+        ("This library is free software; " + gnu.format("Lesser General Public License"), "LGPL"),
+        ("This program is free software: " + gnu.format("Affero General Public License"), "AGPL"),
+        ("Released under the BSD License", "BSD"), ("Released under the Mystery License", None),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL"),
+    ]
+    docs = spark.createDataFrame([(i, "some words before it. " + text + " And more.") for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert [r["licence"] for r in licence_notices(docs).orderBy("doc_id").collect()] == [name for _, name in rows]
