@@ -4,7 +4,8 @@ Each element of a page gets a density: its characters per tag, lowered as links
 larger share of them. The element whose children have the largest sum of densities holds
 the article. The least density on the way from it up to the body is the threshold at which
 other parts of the body count as article, too. Parts that are no article by their element
-or class, such as menus and reader comments, are left out before anything is counted.
+or class, such as menus and reader comments, are left out before anything is counted, unless
+they are wrappers that hold the article themselves.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table select".split())
 
-DROPPED = frozenset("""head script style noscript template iframe object svg math canvas audio video nav footer aside
-form button select textarea input dialog menu search title""".split())
+DROPPED = frozenset("""head script style noscript template iframe object svg math canvas audio video button select textarea
+input title""".split())
+#: Parts that are no article, unless they are wrapped around it.
+BESIDE = frozenset("nav footer aside dialog menu search header".split())
+LANDMARKS = frozenset("article main h1".split())
 #: Words of class, id and role that mark a part as no article.
 DROPPED_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion sidebar
 menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer contentinfo complementary cookie cookies consent
@@ -43,20 +47,22 @@ widget skip search form""".split())
 WHOLE = frozenset("html body main article".split())
 
 
-def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
+def _role(tag: str, attributes: str, in_article: bool) -> str:
+    """`dropped` for what is never text, `beside` for a part that is no article by its name, else empty."""
     if tag in DROPPED:
-        return True
+        return "dropped"
+    beside = tag == "form" or tag in BESIDE and tag != "header"
     words: set[str] = {"header"} if tag == "header" else set()
     for name, *values in LABEL.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
-            return True
+            return "dropped"
         for label in value.split():
             parts = re.split(r"[-_:]+", label)
             words.update(parts if parts[0] not in ("has", "no", "with", "without") else ())
     if tag in WHOLE and not words & {"comment", "comments", "reply"}:
-        return False
-    return bool(words & DROPPED_WORDS) or not in_article and bool(words & {"header", "masthead"})
+        return ""
+    return "beside" if beside or words & DROPPED_WORDS or not in_article and words & {"header", "masthead"} else ""
 
 
 class _Page:
@@ -64,6 +70,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.ends = ["body"], [-1], [0]
+        self.beside: set[int] = set()
         self.texts: list[tuple[int, str]] = []  # element and text; a text of "\n" separates blocks
         stack, dropped, at, articles = [0], 0, 0, 0
         names = ["body"]
@@ -124,10 +131,11 @@ class _Page:
                     self._end(stack, names, k)
                     break
             if tag in VOID:
-                if tag not in ("br", "hr", "wbr") and not _dropped(tag, attributes, articles > 0):
+                if tag not in ("br", "hr", "wbr") and not _role(tag, attributes, articles > 0):
                     self._add(tag, stack[-1])
                 continue
-            if _dropped(tag, attributes, articles > 0):
+            role = _role(tag, attributes, articles > 0)
+            if role == "dropped":
                 skip, dropped = [tag], tag
                 if tag in RAW:
                     end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(source, at)
@@ -135,6 +143,8 @@ class _Page:
                 continue
             articles += tag in ("article", "main")
             stack.append(self._add(tag, stack[-1]))
+            if role:
+                self.beside.add(stack[-1])
             names.append(tag)
         for element in stack:
             self.ends[element] = len(self.texts)
@@ -151,6 +161,56 @@ class _Page:
         del stack[k:], names[k:]
 
 
+def _left_out(page: _Page) -> list[bool]:
+    """Whether each element belongs to a part beside the article.
+
+    From the body inwards, at most one such part at a time is taken for a wrapper of the
+    article: one with most of the text that is not in links and with an article, main or h1
+    element, or with the only article. Where a page has no such elements, a part with nearly
+    all of the text is one, too.
+    """
+    n = len(page.tags)
+    if not page.beside:
+        return [False] * n
+    part, linked, size, outside = [0] * n, [False] * n, [0] * n, [0] * n
+    inner: dict[int, list[int]] = {}
+    free, marks, articles = [False] * n, [False] * n, [False] * n
+    for i in range(1, n):
+        up, tag = page.parents[i], page.tags[i]
+        linked[i] = linked[up] or tag == "a"
+        part[i] = i if i in page.beside else part[up]
+        if i in page.beside:
+            inner.setdefault(part[up], []).append(i)
+        elif tag in LANDMARKS:
+            free[part[i]] = marks[i] = True
+            articles[i] = tag != "h1"
+    for i, text in page.texts:
+        if not linked[i]:
+            size[i] += len(text.strip())
+            outside[part[i]] += len(text.strip())
+    for i in range(n - 1, 0, -1):
+        up = page.parents[i]
+        size[up] += size[i]
+        marks[up] |= marks[i]
+        articles[up] |= articles[i]
+
+    def wraps(i: int, around: int) -> bool:
+        if 2 * size[i] > size[around] and marks[i]:
+            return True
+        if free[around]:
+            return False
+        return articles[i] or page.tags[i] not in BESIDE and size[i] > 10 * outside[around] and 2 * size[i] > size[around]
+
+    around, wrappers = 0, set()
+    while found := [i for i in inner.get(around, ()) if wraps(i, around)]:
+        around = max(found, key=lambda i: (marks[i], size[i]))
+        wrappers.add(around)
+    out = [False] * n
+    for i in range(1, n):
+        out[i] = out[page.parents[i]] or i in page.beside and i not in wrappers
+    return out
+
+
 def main_text(source: str | None) -> str:
     """The article of a page: its blocks in order, each a line with single spaces.
 
@@ -158,11 +218,13 @@ def main_text(source: str | None) -> str:
     """
     page = _Page(source or "")
     n = len(page.tags)
-    chars, tags, link_chars, link_tags, linked = [0] * n, [1] * n, [0] * n, [0] * n, [False] * n
+    out = _left_out(page)
+    texts = [(i, text) for i, text in page.texts if not out[i]]
+    chars, tags, link_chars, link_tags, linked = [0] * n, [int(not x) for x in out], [0] * n, [0] * n, [False] * n
     for i in range(1, n):
         linked[i] = linked[page.parents[i]] or page.tags[i] == "a"
-        link_tags[i] = int(page.tags[i] == "a")
-    for i, text in page.texts:
+        link_tags[i] = int(page.tags[i] == "a" and not out[i])
+    for i, text in texts:
         if size := len(text.strip()):
             chars[i] += size
             link_chars[i] += size * linked[i]
@@ -202,7 +264,7 @@ def main_text(source: str | None) -> str:
     if best and page.tags[best] not in ("article", "main"):
         for i in range(n):  # a headline right outside belongs to it
             taken[i] = taken[i] or page.tags[i] == "h1" and page.parents[i] in path
-    text = "".join("\n" if t == "\n" else html.unescape(t).replace("\n", " ") if taken[i] else "" for i, t in page.texts)
+    text = "".join("\n" if t == "\n" else html.unescape(t).replace("\n", " ") if taken[i] else "" for i, t in texts)
     return "\n".join(line for block in text.split("\n") if (line := " ".join(block.split())))
 
 

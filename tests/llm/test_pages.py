@@ -36,6 +36,20 @@ def test_article_without_what_surrounds_it(holder):
     assert main_text(page) == "\n".join(["Title", LONG, "Short.", "one", "two", LONG])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout sidebar-right'", "div class=content-with-sidebar", "form method=post", "aside"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_article_in_a_wrapper_named_like_something_else(wrapper, holder):
+    end = wrapper.split()[0]
+    page = f"""<body><{wrapper}><nav><a href=/>Home</a></nav><{holder}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{holder}>
+    <div class="sidebar"><p>{LONG}</p></div><section class="comments"><p>{LONG}</p></section></{end}><footer>All</footer></body>"""
+    assert main_text(page) == "\n".join(["Title", LONG, LONG])
+
+
+def test_long_comments_are_no_wrapper():
+    page = f"<div><h1>Title</h1><p>{LONG}</p></div><div class=comments>" + f"<article class=comment><p>{LONG}</p></article>" * 20 + "</div>"
+    assert main_text(page) == f"Title\n{LONG}"
+
+
 def test_very_long_page():
     assert main_text("<p>a b</p>" * 50_000).count("\n") == 49_999
 
