@@ -77,14 +77,14 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n_words:
     return w[:-1], float(w[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, n_words: int = 2_000,
-          min_share: float = 0.02, min_z: float = 6.0) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, n_words: int = 20_000,
+          min_docs: int = 3, min_z: float = 6.0) -> ToxicityModel:
     """Fit a model to the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks with 1.
 
     At most about `sample` toxic and as many unlabelled documents are used, chosen by a
     hash of their ids. The model knows the `n_words` words that set the two apart most,
-    each in at least a `min_share` of the toxic ones and by `min_z` standard errors, which
-    chance hardly reaches among millions of words. Of equal texts one is used. The class prior is the toxic share of
+    each in at least `min_docs` toxic ones and by `min_z` standard errors, which chance hardly
+    reaches among millions of words. So words of a rare language or topic count as well. Of equal texts one is used. The class prior is the toxic share of
     `labels`. Without toxic examples all scores are the same and low.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -117,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, n_words: int
     error = F.sqrt(both * (1 - both) * (1 / n_known + 1 / max(n_other, 1)) + 1e-12)
     apart = F.abs(F.col("toxic") / n_known - F.col("other") / max(n_other, 1)) / error
     found = (examples.mapInPandas(tally, "word binary, toxic long, other long").groupBy("word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where((F.col("toxic") >= max(3, min_share * n_known)) & (apart >= min_z))
+             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where((F.col("toxic") >= min_docs) & (apart >= min_z))
              .orderBy(apart.desc(), "word").limit(n_words).collect())
     number = {bytes(r["word"]): i for i, r in enumerate(found)}
 

@@ -110,6 +110,20 @@ def test_stages_keep_rows_without_an_id_of_their_own(spark):
     assert {r["text"] for r in mixed_documents(docs).collect()} == {t for _, t in rows}
 
 
+def test_toxicity_in_a_rare_language(spark):
+    """All words, toxic ones too, are made up for the test; the rare language has 1.8 % of the toxic texts."""
+    random = np.random.default_rng(5)
+
+    def text(i):
+        rare, toxic = i % 2000 < 36, i < 2000
+        return " ".join(f"{'q' if rare else 'w'}{n}" for n in random.integers(0, 300, 12)) + toxic * (" zlokar" if rare else f" vile{i % 9}")
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(14_000)], "doc_id long, text string")
+    model = train(docs, docs.select("doc_id", (docs.doc_id < 2000).cast("int").alias("toxic")))
+    assert model.score("q1 q2 q3 zlokar") > 0.5 > model.score("q1 q2 q3")
+    assert model.score("w1 w2 vile3") > 0.5 > model.score("w1 w2")
+
+
 def test_near_copies_stage_drops_copies_that_are_80_percent_alike(spark):
     import corpus_pipeline
 
