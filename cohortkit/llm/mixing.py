@@ -10,8 +10,6 @@ leaves open goes on to the next level of a reduction tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -120,24 +118,13 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it, with the columns of `docs`.
 
-    A document taken in part keeps its first words, with the white space between them.
+    Texts stay whole. Where the mix takes a document in part, a draw by its contents and the
+    seed decides on one copy more or less, so that the expected number of words stays the same.
     Rows that repeat an id, or have none, count each.
     """
     rows = keyed(docs)
-    taken = mixture(rows, key="_row", **how).where("taken > 0").select(
-        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    each = (rows.join(taken, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))))
-
-    @F.pandas_udf("string")
-    def first_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        import re
-        for texts, words in batches:
-            yield pd.Series([text[:next(m.end() for i, m in enumerate(re.finditer(WORD, text), 1) if i == n)]
-                             if n else text for text, n in zip(texts, words, strict=True)], dtype=object)
-
-    whole = each.where("_words = _size")
-    part = each.where("_words < _size").withColumn("text", first_words("text", "_words"))
-    return whole.select(docs.columns).union(part.select(docs.columns))
+    taken = mixture(rows, key="_row", **how).where("taken > 0").select("_row", (F.col("taken") / F.col("size")).alias("_copies"))
+    draw = F.pmod(F.xxhash64(F.lit(how.get("seed", 0)), F.lit("last"), "doc_id", "source", "text"), F.lit(1 << 20)) / (1 << 20)
+    copies = F.floor(F.col("_copies") + draw).cast("int")
+    return (rows.join(taken, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+            .select(docs.columns))

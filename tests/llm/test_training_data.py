@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.llm.mixing import mixed_documents, mixture
 from cohortkit.llm.packing import Plan, packed
@@ -33,7 +32,18 @@ def test_mixture_meets_targets(spark):
     assert sum({of[r["doc_id"]]: r["target"] for r in rows}.values()) == pytest.approx(total)
     mixed = mixed_documents(table)
     assert mixed.columns == table.columns
-    assert mixed.agg(F.sum(F.regexp_count("text", F.lit("w")))).first()[0] == sum(r["taken"] for r in rows)
+    copies, texts = {}, {i: t for i, t, _, _ in docs}
+    for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        copies[r["doc_id"]] = copies.get(r["doc_id"], 0) + 1
+    assert all(abs(copies.get(r["doc_id"], 0) * r["size"] - r["taken"]) < max(1, r["size"]) for r in rows)
+    assert sum(copies.get(r["doc_id"], 0) * r["size"] != r["taken"] for r in rows) <= len(set(of.values()))
+
+
+def test_mix_of_sources_with_one_document_each_keeps_texts_whole(spark):
+    docs = spark.createDataFrame([(i, f"d{i} " + "w " * 99, f"site{i}", "") for i in range(400)], DOCS)
+    texts = [r["text"] for r in mixed_documents(docs).collect()]
+    assert {len(t.split()) for t in texts} == {100} and 350 < len(texts) < 450
 
 
 def test_mixture_of_odd_tables(spark):
