@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm import centroids, licences, mixing, near_vectors, packing, page_text, repeated_passages, toxicity, url_templates, warc
 from cohortkit.llm import exact_copies as copies
-from cohortkit.llm import licences, mixing, near_vectors, packing, page_text, toxicity, url_templates, warc
 from cohortkit.llm import near_copies as near
 from cohortkit.llm.frames import keep, table
 from cohortkit.session import new_run_dir
@@ -82,3 +82,17 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licence notice that each document holds, if any."""
     return licences.licence_notices(table(spark, input_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a checksum of what stays."""
+    found = repeated_passages.without_repeated_passages(table(spark, input_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid, and a checksum of that."""
+    numbers = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return centroids.clustered(table(spark, input_dir, "embeddings")).withColumn("centroid_sha256", F.sha2(numbers, 256)).drop("centroid")
