@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 LEAST = 50
 SEED = 12  # bytes of the strings that choose a shard
 BATCHES = 4
-SHARD_BYTES = 16 << 20  # of text whose runs one shard compares
-BUFFER_BYTES = 16 << 20  # of text that a task reads before it sends pieces
+SHARD_BYTES = 8 << 20  # of text whose runs one shard compares
+BUFFER_BYTES = 12 << 20  # of text that a task reads before it sends pieces
 SLICE_BYTES = 1 << 18
 NO_ID = (1 << 63) - 1
 
@@ -132,7 +132,7 @@ def _packed(ids: np.ndarray, sums: np.ndarray, doc: np.ndarray, start: np.ndarra
     head = np.array([len(own), len(doc)], np.int64)
     parts = (head, np.diff(ids[own], prepend=0), sums[own].astype(np.uint32), np.diff(doc, prepend=0).astype(np.int32),
              start.astype(np.int64).view(np.uint8).reshape(-1, 8).T[:5].copy(), runs.astype(np.uint16))
-    return zstandard.compress(b"".join([p.tobytes() for p in parts]) + text, 3)
+    return zstandard.compress(b"".join([p.tobytes() for p in parts]) + text, 6)
 
 
 def _unpacked(body: bytes) -> tuple[np.ndarray, ...]:
@@ -282,7 +282,9 @@ def without_repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     nothing from each other; a null id counts as the largest. Repeats within one document stay.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("sum", F.crc32("text"))
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    unique = texts.groupBy("id").count().where("count > 1").isEmpty()
+    texts = texts.withColumn("sum", F.lit(0).cast("long") if unique else F.crc32("text"))  # tells rows of one id apart
     shares = F.array(*(F.lit(i / BATCHES) for i in range(1, BATCHES)))
     size, bounds = texts.agg(F.sum(F.octet_length("text")), F.percentile_approx("id", shares)).first()
     shards, bounds = -(-(size or 1) // SHARD_BYTES), sorted(set(bounds or []))
