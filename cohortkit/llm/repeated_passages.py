@@ -149,7 +149,7 @@ def _unpacked(body: bytes) -> tuple[np.ndarray, ...]:
             np.frombuffer(body, np.uint8, offset=at))
 
 
-SPANS = "id long, sum long, spans array<long>"
+SPANS = "id long, sum long, spans array<int>"  # a text has less than 2^31 bytes
 
 
 def _spans(ids: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
@@ -157,7 +157,7 @@ def _spans(ids: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray
     order = np.lexsort((start, sums, ids))
     ids, sums, both = ids[order], sums[order], np.stack([start[order], end[order]], 1).ravel()
     new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (sums[1:] != sums[:-1]))) if len(ids) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(2 * new, len(both)), pa.int32()), pa.array(both, pa.int64()))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(2 * new, len(both)), pa.int32()), pa.array(both, pa.int32()))
     return pa.table({"id": pa.array(ids[new], pa.int64()), "sum": pa.array(sums[new], pa.int64()), "spans": lists})
 
 
@@ -285,12 +285,13 @@ def without_repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     unique = texts.groupBy("id").count().where("count > 1").isEmpty()
     texts = texts.withColumn("sum", F.lit(0).cast("long") if unique else F.crc32("text"))  # tells rows of one id apart
+    key = ["id"] if unique else ["id", "sum"]
     shares = F.array(*(F.lit(i / BATCHES) for i in range(1, BATCHES)))
     size, bounds = texts.agg(F.sum(F.octet_length("text")), F.percentile_approx("id", shares)).first()
     shards, bounds = -(-(size or 1) // SHARD_BYTES), sorted(set(bounds or []))
     sent = (texts.where(F.octet_length("text") >= least).select("id", "sum", "text")
             .mapInArrow(lambda rows: _sent(rows, least, shards, bounds), "shard int, batch int, body binary"))
     spans = (sent.groupBy("shard").applyInArrow(lambda shard: _compare(shard, least), SPANS)
-             .groupBy("id", "sum").agg(F.collect_list("spans").alias("spans")))
+             .groupBy(key).agg(F.collect_list("spans").alias("spans")))
     result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
-    return texts.join(spans, ["id", "sum"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, result)
+    return texts.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(_cut, result)
