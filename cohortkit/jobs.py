@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import corrections, followup, reports, table_queries
+from cohortkit.plans import audit, corrections, followup, outcomes, reports, surveillance, table_queries
 from cohortkit.plans.infection import SabCohort
+from cohortkit.session import new_run_dir
 from cohortkit.sources.tables import ClinicalTables
 
 
@@ -470,3 +471,58 @@ def pre_culture_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def excess_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Further days in hospital after hospital-acquired infections, against uninfected stays."""
     return followup.excess_stay(open_cohort(spark, input_dir))
+
+
+def infection_rate_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hospital-acquired infections per 10,000 patient-days, by calendar month."""
+    return surveillance.infection_rate_monthly(open_cohort(spark, input_dir))
+
+
+def first_isolates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Dates on which a patient's positive culture counts as a new infection, not as a repeat."""
+    return surveillance.first_isolates(open_cohort(spark, input_dir))
+
+
+def antibiogram_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of patients with resistant results, with every subtotal."""
+    return surveillance.antibiogram_rollup(open_cohort(spark, input_dir))
+
+
+def survival_after_infection(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Survival in hospital after infection, by the way it was acquired."""
+    return outcomes.survival_after_infection(open_cohort(spark, input_dir))
+
+
+def matched_controls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Comparable uninfected stays for each hospital-acquired infection, none used twice."""
+    return outcomes.matched_controls(open_cohort(spark, input_dir))
+
+
+def care_sequence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Infections after which a device was removed, pressure fell and then recovered."""
+    return outcomes.care_sequence(open_cohort(spark, input_dir))
+
+
+def pressure_burden(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Time and area of low systolic pressure in each ICU stay."""
+    return outcomes.pressure_burden(open_cohort(spark, input_dir))
+
+
+def hourly_vital_course(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hour-by-hour values of every bedside measurement around each index event."""
+    return outcomes.hourly_vital_course(open_cohort(spark, input_dir))
+
+
+def outbreak_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Infected stays that overlap in time and resist the same antibiotics, in clusters."""
+    return surveillance.outbreak_clusters(open_cohort(spark, input_dir))
+
+
+def cohort_baseline_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stay, outcome and severity of hospital- against community-acquired infections."""
+    return outcomes.cohort_baseline_table(open_cohort(spark, input_dir))
+
+
+def broken_records_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Broken links and times by table; the rows go to a new folder under the shared one."""
+    return audit.broken_records_audit(ClinicalTables(spark, input_dir), new_run_dir(spark, "quarantine"))

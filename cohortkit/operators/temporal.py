@@ -28,6 +28,9 @@ from cohortkit.functions.timeops import (
 
 _BUCKET = "_time_bucket"
 
+# Buckets that intervals may overlap and still be listed under each of them.
+MOST_BUCKETS = 128
+
 # Default width of the time buckets that split a key's timeline across tasks.
 DEFAULT_BUCKET_HOURS = 24
 
@@ -39,8 +42,9 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
 
     Both bounds are closed. A NULL bound never matches and an interval that ends before
     it starts matches nothing. With bucket_hours, an interval is listed once for each bucket
-    it overlaps in which its key has a point, so an open-ended interval costs no more than
-    the points it can meet, and each matching pair is formed exactly once; use
+    it overlaps, and each matching pair is formed exactly once. If any interval overlaps more than
+    MOST_BUCKETS, as open-ended ones do, only buckets in which the key has a point are
+    listed, for which the points are read a second time; a look at the intervals tells. Use
     bucket_hours=None when the point side has at most a few rows per key.
     """
     keys = list(keys)
@@ -52,9 +56,12 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     if bucket_hours is None:
         return pts.join(iv, keys, "inner").filter(inside)
     pts = pts.withColumn(_BUCKET, time_bucket(point_time, bucket_hours))
+    first, last = time_bucket(start, bucket_hours), time_bucket(end, bucket_hours)
+    if iv.filter(last - first >= MOST_BUCKETS).isEmpty():
+        listed = iv.withColumn(_BUCKET, F.explode(F.sequence(first, last)))
+        return pts.join(listed, keys + [_BUCKET], "inner").filter(inside).drop(_BUCKET)
     # One row per key: its buckets with points, one number each.
     filled = pts.groupBy(*keys).agg(F.collect_set(_BUCKET).alias("_filled"))
-    first, last = time_bucket(start, bucket_hours), time_bucket(end, bucket_hours)
     iv = (iv.withColumn("_first", first).withColumn("_last", last).join(filled, keys, "inner")
           .withColumn(_BUCKET, F.explode(F.filter("_filled", lambda b: b.between(F.col("_first"), F.col("_last")))))
           .drop("_filled", "_first", "_last"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.timeops import add_days, epoch_micros, hour_boundaries
+from cohortkit.operators.concepts import bounded_broadcast
 from cohortkit.operators.temporal import calendar_window_join, interval_coverage, next_later_time
 from cohortkit.plans.infection import ADMISSION, K, SabCohort
 
@@ -103,6 +104,13 @@ def device_days_before_index(c: SabCohort) -> DataFrame:
                     .alias("device_days")))
 
 
+def of_index_patients(c: SabCohort, readings: DataFrame) -> DataFrame:
+    """Readings of patients with an index event, whatever the stay. The patients are counted first, and
+    broadcast if they are few enough, so readings of all others are dropped where they are read."""
+    patients = c.index_events.select("subject_id").distinct()
+    return readings.join(bounded_broadcast(patients, 64 * patients.count()), "subject_id", "left_semi")
+
+
 def pre_culture_features(c: SabCohort) -> DataFrame:
     """Summary of each item's readings in the 24 hours before each index event.
 
@@ -116,7 +124,7 @@ def pre_culture_features(c: SabCohort) -> DataFrame:
     for source, name in (("chart", "chartevents"), ("lab", "labevents")):
         part = c.tables.table(name, wanted).select(F.lit(source).alias("source"), *wanted)
         readings = part if readings is None else readings.unionByName(part)
-    readings = readings.filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
+    readings = of_index_patients(c, readings.filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum")))
     events = c.index_events.select(*K)
     near = (calendar_window_join(events, readings, ["subject_id"], "sab_time", "charttime", 1, 0)
             .filter((F.col("charttime") < F.col("sab_time")) & (F.col("charttime") >= add_days("sab_time", -1)))

@@ -9,6 +9,8 @@ over many tasks) and replaces those admissions' rows in the result snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,10 +77,13 @@ def recovery_for(points: DataFrame, params: PhenotypeParams = DEFAULT_PARAMS) ->
 
 def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systolic_items: DataFrame,
                    items_bound: int, store_root: str, output_root: str,
-                   params: PhenotypeParams = DEFAULT_PARAMS) -> None:
-    """Fold one batch of readings into the store and refresh the touched admissions."""
+                   params: PhenotypeParams = DEFAULT_PARAMS,
+                   answer: Callable[[DataFrame, PhenotypeParams], DataFrame] = recovery_for,
+                   schema: T.StructType = RECOVERY_SCHEMA) -> None:
+    """Fold one batch of readings into the store and refresh the touched admissions: `answer`
+    gives their rows of the result, in the columns of `schema`, from all their points."""
     store = AppendTable(spark, f"{store_root}/points", POINT_SCHEMA, partition_by="adm_bucket")
-    result = SnapshotTable(spark, output_root, RECOVERY_SCHEMA)
+    result = SnapshotTable(spark, output_root, schema)
     if result.log.applied(batch_id):
         return
     # A replayed batch carries the same rows, so its touched admissions are the same too.
@@ -90,7 +95,7 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
         buckets = [r.adm_bucket for r in batch_points.select("adm_bucket").distinct().collect()]
         points = (store.read().filter(F.col("adm_bucket").isin(buckets))
                   .join(touched, ADMISSION, "left_semi"))
-        refreshed = recovery_for(points, params)
+        refreshed = answer(points, params)
         kept = result.read().join(touched, ADMISSION, "left_anti")
         result.commit(kept.unionByName(refreshed), batch_id)
     finally:
@@ -101,7 +106,9 @@ def start_recovery_stream(spark: SparkSession, source_path: str, d_items: DataFr
                           work_root: str, output_root: str, checkpoint_dir: str,
                           params: PhenotypeParams = DEFAULT_PARAMS,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          answer: Callable[[DataFrame, PhenotypeParams], DataFrame] = recovery_for,
+                          schema: T.StructType = RECOVERY_SCHEMA) -> StreamingQuery:
     """Start the stream over chart files under source_path (a folder or glob)."""
     items = (d_items.filter(contains_all("label", params.systolic_label_words))
              .select("itemid").distinct())
@@ -112,7 +119,8 @@ def start_recovery_stream(spark: SparkSession, source_path: str, d_items: DataFr
     readings = reader.parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_readings(spark, batch, batch_id, items, items_bound, work_root, output_root, params)
+        apply_readings(spark, batch, batch_id, items, items_bound, work_root, output_root, params,
+                       answer, schema)
 
     writer = (readings.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(apply))
