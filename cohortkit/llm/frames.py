@@ -5,25 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.session import new_run_dir, shared_root
+from cohortkit.operators.graph import components
+from cohortkit.session import durable as keep
+from cohortkit.session import new_run_dir
+
+__all__ = ["SPACE", "WORD", "components", "keep", "keyed", "numbered", "table"]
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's shared checkpoint folder and return it without lineage.
-
-    The copy survives lost executors, and every later reader sees the same rows. Spark
-    removes it when `spark.cleaner.referenceTracking.cleanCheckpoints` is on.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -58,40 +50,3 @@ def numbered(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
             .join(F.broadcast(offsets), "_part")  # one row per partition
             .withColumn(name, F.col("_first") + F.col("_at").bitwiseAND((1 << 33) - 1))
             .drop("_at", "_part", "_first"))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of undirected `links` (a long, b long): one row (id, root) per
-    linked id, root being the smallest id it can reach.
-
-    Alternates two steps until no link changes: each id passes its smallest neighbour to
-    the larger ones, then to the smaller ones. Rows per id stay bounded by the number of
-    links, and an id with very many links is pre-aggregated before each shuffle.
-    """
-    def both(df: DataFrame) -> DataFrame:
-        return df.select("a", "b").union(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-    def tally(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    # a > b from here on
-    now = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                            F.least("a", "b").alias("b")).distinct())
-    seen = tally(now)
-    while seen[0]:
-        # larger neighbours of each id move to the id's smallest neighbour or itself
-        around = both(now)
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where("a <> b").distinct())
-        large = keep(large)
-        # smaller neighbours and the id itself move to the smallest of them
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-        now = keep(small)
-        if (after := tally(now)) == seen:
-            break
-        seen = after
-    roots = now.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
-    return now.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots)
