@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.frames import components, keep
 from cohortkit.llm.near_vectors import _forest
+from cohortkit.operators.concepts import bounded_broadcast
 
 RUN = 5
 HASHES = 4  # minhashes in a key
@@ -146,15 +147,16 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN, key: str | N
     # equal sets need one comparison only
     first = keep(known.where("set_name is not null").groupBy("set_name")
                  .agg(F.min(F.struct("row", "h1", "h2", "keys")).alias("d"))).select("set_name", "d.*")
-    pair = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n_keys - 1)), lambda i: F.transform(
-        F.sequence(F.lit(0), F.lit(n_keys - 1)), lambda j: F.xxhash64(i, j, F.get("keys", i), F.get("keys", j + n_keys))))))
-    met = first.select("row", pair.alias("key"))
+    # a table joins documents that share both of its keys, so only keys that occur again make tables
+    single = first.select("row", F.posexplode("keys").alias("at", "key"))
+    again = single.groupBy("at", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = single.join(again, ["at", "key"]).groupBy("row").agg(F.collect_list("at").alias("shared"))
+    pair = F.explode(F.flatten(F.transform(F.filter("shared", lambda i: i < n_keys), lambda i: F.transform(
+        F.filter("shared", lambda j: j >= n_keys), lambda j: F.xxhash64(i, j - n_keys, F.get("keys", i), F.get("keys", j))))))
+    met = keep(first.join(shared, "row").select("row", "keys", "shared")).select("row", pair.alias("key"))
     tables = met.groupBy("key").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("key", "b")
     clusters = keep(components(met.join(keep(tables), "key").select(F.col("row").alias("a"), "b").where("a <> b").distinct()))
 
-    # each text once: tasks drop its copies before the shuffle, so a very common one fills no group
-    different = texts.where("text is not null").select("h1", "h2", "text").dropDuplicates(["h1", "h2"])
-
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
         links = _forest(_alike([shingles(x, run) for x in rows["text"]], percent), ids, ids)
@@ -178,6 +180,9 @@ def near_copies(docs: DataFrame, percent: int = 85, run: int = RUN, key: str | N
     members = keep(clusters.join(blocks(clusters, "blocks"), "root")
                    .join(first.select(F.col("row").alias("id"), "h1", "h2"), "id")
                    .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    # only texts of members are shuffled, and each once: tasks drop its copies first, so a very common one fills no group
+    wanted = bounded_broadcast(members.select("h1", "h2"), 64 * members.count())
+    different = texts.where("text is not null").select("h1", "h2", "text").join(wanted, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"])
     parts = components(confirmed(members.withColumn("at", F.when(block > 0, places(zero, block, block))
                                                     .otherwise(places(zero, F.least(F.lit(1), last), last)))))
 
