@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audit, corrections, followup, outcomes, reports, surveillance, table_queries
+from cohortkit.plans import audit, corrections, followup, outcomes, reports, scoring, surveillance, table_queries
 from cohortkit.plans.infection import SabCohort
 from cohortkit.session import new_run_dir
 from cohortkit.sources.tables import ClinicalTables
@@ -526,3 +526,8 @@ def cohort_baseline_table(spark: SparkSession, input_dir: str) -> DataFrame:
 def broken_records_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Broken links and times by table; the rows go to a new folder under the shared one."""
     return audit.broken_records_audit(ClinicalTables(spark, input_dir), new_run_dir(spark, "quarantine"))
+
+
+def code_infection_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Probability, learned from all diagnosis codes, that a stay had a culture-proven infection."""
+    return scoring.code_infection_scores(open_cohort(spark, input_dir))
