@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.functions.timeops import minute_boundaries
 from cohortkit.operators.temporal import next_later_time
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
-from cohortkit.streaming.recovery import ADMISSION, start_recovery_stream
-from cohortkit.streaming.store import SnapshotTable
+from cohortkit.streaming.recovery import ADMISSION, result_table, start_recovery_stream
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("subject_id", T.LongType()),
@@ -53,4 +52,4 @@ def start_alert_stream(spark: SparkSession, source_path: str, d_items: DataFrame
 
 
 def read_alerts(spark: SparkSession, output_root: str) -> DataFrame:
-    return SnapshotTable(spark, output_root, ALERT_SCHEMA).read()
+    return result_table(spark, output_root, ALERT_SCHEMA).read()

@@ -4,14 +4,14 @@ Readings may arrive long after their chart time, so a late normal reading can sh
 earlier answer and a late low reading can add one. Each micro-batch appends its systolic
 points to an accumulated store, then recomputes time to recovery only for the admissions
 the batch touched (with the bucketed as-of operator, so a busy admission still spreads
-over many tasks) and replaces those admissions' rows in the result snapshot.
+over many tasks) and rewrites the folders of the result that hold these admissions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +23,7 @@ from cohortkit.operators.temporal import next_later_time
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
 from cohortkit.sources.schemas import KNOWN
 from cohortkit.sources.tables import size_in_memory
-from cohortkit.streaming.store import AppendTable, SnapshotTable
+from cohortkit.streaming.store import AppendTable, FolderTable
 
 ADMISSION = ["subject_id", "hadm_id"]
 
@@ -51,6 +51,15 @@ RECOVERY_SCHEMA = T.StructType([
 _READING_COLUMNS = ["subject_id", "hadm_id", "itemid", "charttime", "valuenum"]
 
 
+def admission_bucket() -> Column:
+    return F.pmod(F.xxhash64(*ADMISSION), F.lit(STORE_BUCKETS)).cast("int")
+
+
+def result_table(spark: SparkSession, output_root: str, schema: T.StructType = RECOVERY_SCHEMA) -> FolderTable:
+    """The stored result, in the same folders as the points."""
+    return FolderTable(spark, output_root, schema, admission_bucket())
+
+
 def reading_stream_schema() -> T.StructType:
     known = KNOWN["chartevents"]
     return T.StructType([T.StructField(c, known[c]) for c in _READING_COLUMNS])
@@ -62,10 +71,9 @@ def systolic_points(readings: DataFrame, systolic_items: DataFrame, items_bound:
     kept = (readings.join(bounded_broadcast(systolic_items, items_bound), "itemid", "left_semi")
             .filter(F.col("valuenum").isNotNull() & F.col("charttime").isNotNull()))
     low = F.col("valuenum") < F.lit(params.low_systolic_below)
-    bucket = F.pmod(F.xxhash64(*ADMISSION), F.lit(STORE_BUCKETS)).cast("int")
     return kept.groupBy(*ADMISSION, "charttime").agg(
         F.bool_or(low).alias("has_low"), F.bool_or(~low).alias("has_normal"),
-    ).withColumn("adm_bucket", bucket)
+    ).withColumn("adm_bucket", admission_bucket())
 
 
 def recovery_for(points: DataFrame, params: PhenotypeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -83,7 +91,7 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
     """Fold one batch of readings into the store and refresh the touched admissions: `answer`
     gives their rows of the result, in the columns of `schema`, from all their points."""
     store = AppendTable(spark, f"{store_root}/points", POINT_SCHEMA, partition_by="adm_bucket")
-    result = SnapshotTable(spark, output_root, schema)
+    result = result_table(spark, output_root, schema)
     if result.log.applied(batch_id):
         return
     # A replayed batch carries the same rows, so its touched admissions are the same too.
@@ -96,8 +104,8 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
         points = (store.read().filter(F.col("adm_bucket").isin(buckets))
                   .join(touched, ADMISSION, "left_semi"))
         refreshed = answer(points, params)
-        kept = result.read().join(touched, ADMISSION, "left_anti")
-        result.commit(kept.unionByName(refreshed), batch_id)
+        kept = result.read(buckets).join(touched, ADMISSION, "left_anti")
+        result.commit(kept.unionByName(refreshed), batch_id, buckets)
     finally:
         batch_points.unpersist()
 
@@ -129,4 +137,4 @@ def start_recovery_stream(spark: SparkSession, source_path: str, d_items: DataFr
 
 
 def read_recovery(spark: SparkSession, output_root: str) -> DataFrame:
-    return SnapshotTable(spark, output_root, RECOVERY_SCHEMA).read()
+    return result_table(spark, output_root).read()

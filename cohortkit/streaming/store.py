@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,8 +46,9 @@ class CommitLog:
         recs = self.records()
         return recs[-1][0] if recs else None
 
-    def append(self, batch_id: int, path: str) -> None:
-        self.spark.createDataFrame([(int(batch_id), path)], _COMMIT_SCHEMA) \
+    def append(self, batch_id: int, *paths: str) -> None:
+        """Commit a batch; its records become visible together."""
+        self.spark.createDataFrame([(int(batch_id), path) for path in paths], _COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path)
 
     def new_folder(self, batch_id: int, kind: str) -> str:
@@ -114,3 +115,39 @@ class AppendTable:
         (rows.write
          .partitionBy(*folders).mode("append").parquet(self.rows))
         self.log.append(batch_id, attempt)
+
+
+class FolderTable:
+    """A table dealt to numbered folders, of which a batch rewrites only those it touches.
+
+    `folder_of` gives a row's folder from its key. A commit names the new version of each touched
+    folder; readers take the newest version of every folder. So the work of a batch
+    follows the folders it touches and not the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, folder_of: Column):
+        self.spark = spark
+        self.schema = schema
+        self.folder_of = folder_of
+        self.log = CommitLog(spark, root)
+
+    def read(self, folders: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some folders."""
+        newest = dict(path.split("=") for _, path in self.log.records())
+        paths = [f"{self.log.root}/versions/{version}/folder={folder}" for folder, version in newest.items()
+                 if version and (folders is None or int(folder) in folders)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, batch_id: int, folders: list[int]) -> None:
+        """Replace `folders` by the rows of `df`, which all belong there."""
+        version = f"{int(batch_id):012d}-{uuid.uuid4().hex}"
+        path = f"{self.log.root}/versions/{version}"
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        (df.select(*columns, self.folder_of.alias("folder")).hint("rebalance", "folder")
+         .write.partitionBy("folder").mode("errorifexists").parquet(path))
+        stored = T.StructType([*self.schema.fields, T.StructField("folder", T.IntegerType())])
+        filled = {r.folder for r in self.spark.read.schema(stored).parquet(path).select("folder").distinct().collect()}
+        # a folder without rows has no files; a batch that touches none is committed, too
+        self.log.append(batch_id, *[f"{f}={version if f in filled else ''}" for f in folders] or ["-1="])

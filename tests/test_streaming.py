@@ -111,3 +111,26 @@ def test_merge_new_device_item_reaches_other_patients(spark):
     counts = store.apply(1, frames(procedureevents=[(3, 13, 5, t(11, 0), t(11, 2), "Dialysis")]))
     assert counts.collect()[0].deleted == 1
     assert store.read().count() == 0
+
+
+def test_folder_table_rewrites_touched_folders_only(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from cohortkit.streaming.store import FolderTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = FolderTable(spark, str(tmp_path / "t"), schema, (F.col("k") % 4).cast("int"))
+
+    def rows(*found):
+        return spark.createDataFrame(list(found), schema)
+
+    assert table.read().count() == 0
+    table.commit(rows((1, "a"), (2, "b"), (6, "c")), 0, [1, 2])
+    table.commit(rows((5, "d")), 1, [1])
+    table.commit(rows(), 2, [])
+    assert sorted(map(tuple, table.read().collect())) == [(2, "b"), (5, "d"), (6, "c")]
+    assert sorted(map(tuple, table.read([1, 3]).collect())) == [(5, "d")]
+    table.commit(rows(), 3, [2])
+    assert [tuple(r) for r in table.read().collect()] == [(5, "d")]
+    assert table.log.applied(2) and not table.log.applied(4)
