@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import centroids, licences, mixing, near_vectors, packing, page_text, repeated_passages, toxicity, url_templates, warc
 from cohortkit.llm import exact_copies as copies
 from cohortkit.llm import near_copies as near
-from cohortkit.llm.frames import keep, table
+from cohortkit.llm.frames import table
 from cohortkit.session import new_run_dir
 
 #: The word tokenizer's file in the folder that TOKENIZER_DIR names.
@@ -38,14 +38,7 @@ def page_archive(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all pages to a new web archive and describe each record read back from it."""
     folder = new_run_dir(spark, "page-archive")
     warc.write_archive(table(spark, input_dir, "pages"), folder)
-    records = keep(warc.read_archive(spark, folder).select(
-        "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest")))
-    stored = records.where("record_type = 'response'")
-    again = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    found = again.join(stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"), "refers_to")
-    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return stored.select(*columns).union(found.select(*columns))
+    return warc.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:

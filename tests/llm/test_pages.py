@@ -99,6 +99,32 @@ def test_archive_is_the_same_in_every_run(spark, tmp_path):
         assert hashlib.sha256(data).hexdigest() == digest and gzip.decompress(data).startswith(b"WARC/1.1\r\n")
 
 
+def test_many_pages_give_the_same_files(spark, tmp_path):
+    """More rows than a range sampler takes, read in a different order and by several tasks."""
+    pages = spark.range(60_000).selectExpr("id % 59990 as page_id", "'u' as url", "repeat(sha2(string(id % 59990), 256), 4) as html", "1 as payload")
+    first = write_archive(pages, f"file://{tmp_path}/1").collect()
+    second = write_archive(pages.repartition(13), f"file://{tmp_path}/2").collect()
+    assert sorted(first) == sorted(second) and len({r["file"] for r in first}) == len(first) > 4
+    read = read_archive(spark, f"file://{tmp_path}/1")
+    assert read.rdd.getNumPartitions() == 4
+    assert read.count() == 60_000 and read.select("page_id").distinct().count() == 59_990
+
+
+def test_repeated_ids_keep_their_own_size_and_digest(spark, tmp_path):
+    long = "long " * 40
+    pages = [(1, long), (2, long), (2, "other " * 30), (2, long), (3, "other " * 30), (None, "x"), (None, None)]
+    write_archive(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string"), f"file://{tmp_path}/a")
+    rows = [(r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"], r["payload_digest"])
+            for r in read_archive(spark, f"file://{tmp_path}/a").collect()]
+    refers = [None, 1, None, 1, 2, None, None]
+    assert sorted(rows, key=str) == sorted(
+        ((i, "response" if to is None else "revisit", to, len(h or ""), hashlib.sha256((h or "").encode()).hexdigest())
+         for (i, h), to in zip(pages, refers, strict=True)), key=str)
+    names = [line for f in (tmp_path / "a").glob("*.warc.gz") for line in gzip.decompress(f.read_bytes()).split(b"\r\n")
+             if line.startswith(b"WARC-Record-ID")]
+    assert len(set(names)) == len(pages)
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert judged_urls(none).count() == 0
