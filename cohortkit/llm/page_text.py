@@ -38,31 +38,47 @@ input title""".split())
 #: Parts that are no article, unless they are wrapped around it.
 BESIDE = frozenset("nav footer aside dialog menu search header".split())
 LANDMARKS = frozenset("article main h1".split())
-#: Words of class, id and role that mark a part as no article.
+#: Names and last words of names in class, id and role that mark a part as no article: a share-bar, not a share-price.
 DROPPED_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion sidebar
 menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer contentinfo complementary cookie cookies consent
 gdpr notice notices notification alert banner popup modal overlay newsletter subscribe subscription paywall login signup
 social share sharing related recommended comment comments commentlist reply replies disqus respond responses toolbar
 widget skip search form""".split())
+#: Words that mark it wherever they stand in a name.
+CLEAR_WORDS = frozenset("comment comments commentlist disqus sidebar breadcrumb breadcrumbs advertisement".split())
+#: Last words of names that tell only where or how a part is laid out.
+LAYOUT_WORDS = frozenset("""left right top bottom inner outer wrap wrapper container box block list item items section area panel
+group row column content body slot unit bar link links posts articles stories button buttons""".split())
 WHOLE = frozenset("html body main article".split())
 
 
 def _role(tag: str, attributes: str, in_article: bool) -> str:
-    """`dropped` for what is never text, `beside` for a part that is no article by its name, else empty."""
+    """`dropped` for what is never text, `beside` for a part that is no article by its name, else empty.
+
+    `doubtful` is a part whose name only contains a telling word: its links decide.
+    """
     if tag in DROPPED:
         return "dropped"
     beside = tag == "form" or tag in BESIDE and tag != "header"
     words: set[str] = {"header"} if tag == "header" else set()
+    doubtful = False
     for name, *values in LABEL.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
             return "dropped"
         for label in value.split():
             parts = re.split(r"[-_:]+", label)
-            words.update(parts if parts[0] not in ("has", "no", "with", "without") else ())
+            if parts[0] in ("has", "no", "with", "without"):
+                continue
+            while len(parts) > 1 and (parts[-1] in LAYOUT_WORDS or not parts[-1].isalpha()):
+                parts.pop()
+            words.update(parts[-1:], CLEAR_WORDS.intersection(parts))
+            doubtful |= not DROPPED_WORDS.isdisjoint(parts)
     if tag in WHOLE and not words & {"comment", "comments", "reply"}:
         return ""
-    return "beside" if beside or words & DROPPED_WORDS or not in_article and words & {"header", "masthead"} else ""
+    if beside or words & DROPPED_WORDS or not in_article and words & {"header", "masthead"}:
+        return "beside"
+    return "doubtful" if doubtful else ""
 
 
 class _Page:
@@ -71,7 +87,8 @@ class _Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.ends = ["body"], [-1], [0]
         self.beside: set[int] = set()
-        self.texts: list[tuple[int, str]] = []  # element and text; a text of "\n" separates blocks
+        self.doubtful: set[int] = set()
+        self.texts: list[tuple[int, str | None]] = []  # element and text; None separates blocks
         stack, dropped, at, articles = [0], 0, 0, 0
         names = ["body"]
         skip: list[str] = []  # open elements of a part that is left out
@@ -107,8 +124,8 @@ class _Page:
                         at = end.start() if end else len(source)
                     continue
             block = tag in BLOCKS
-            if block or tag == "br":
-                self.texts.append((stack[-1], "\n" if block else " "))
+            if block or tag in ("br", "td", "th"):
+                self.texts.append((stack[-1], None if block else " "))
             if closing:
                 if tag in names[1:]:
                     k = len(names) - 1 - names[::-1].index(tag)
@@ -144,7 +161,7 @@ class _Page:
             articles += tag in ("article", "main")
             stack.append(self._add(tag, stack[-1]))
             if role:
-                self.beside.add(stack[-1])
+                (self.beside if role == "beside" else self.doubtful).add(stack[-1])
             names.append(tag)
         for element in stack:
             self.ends[element] = len(self.texts)
@@ -185,7 +202,7 @@ def _left_out(page: _Page) -> list[bool]:
             free[part[i]] = marks[i] = True
             articles[i] = tag != "h1"
     for i, text in page.texts:
-        if not linked[i]:
+        if text and not linked[i]:
             size[i] += len(text.strip())
             outside[part[i]] += len(text.strip())
     for i in range(n - 1, 0, -1):
@@ -225,7 +242,7 @@ def main_text(source: str | None) -> str:
         linked[i] = linked[page.parents[i]] or page.tags[i] == "a"
         link_tags[i] = int(page.tags[i] == "a" and not out[i])
     for i, text in texts:
-        if size := len(text.strip()):
+        if size := len((text or "").strip()):
             chars[i] += size
             link_chars[i] += size * linked[i]
     for i in range(n - 1, 0, -1):
@@ -261,10 +278,12 @@ def main_text(source: str | None) -> str:
         up = page.parents[i]
         taken[i] = i == best or i > 0 and (taken[up] or page.tags[best] not in ("article", "main") and i not in path and up in path
                                            and densities[i] >= threshold and 2 * link_chars[i] <= chars[i] and chars[i] > 0)
+    for i in range(best + 1, n):  # parts that may be none of the article go if they are mostly links
+        taken[i] &= (i not in page.doubtful or 2 * link_chars[i] <= chars[i]) and (taken[page.parents[i]] or page.parents[i] in path)
     if best and page.tags[best] not in ("article", "main"):
         for i in range(n):  # a headline right outside belongs to it
             taken[i] = taken[i] or page.tags[i] == "h1" and page.parents[i] in path
-    text = "".join("\n" if t == "\n" else html.unescape(t).replace("\n", " ") if taken[i] else "" for i, t in texts)
+    text = "".join("\n" if t is None else html.unescape(t).replace("\n", " ") if taken[i] else "" for i, t in texts)
     return "\n".join(line for block in text.split("\n") if (line := " ".join(block.split())))
 
 

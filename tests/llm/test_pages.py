@@ -19,6 +19,8 @@ LONG = "This paragraph tells at some length what happened, and who was there to
     ("<body><script>var a = '<p>no</p>';</script><p>yes", "yes"),
     ("<article><h1>T</h1><p><b>one<br><p>two</p><!-- <p>no</p> --></article>", "T\none\ntwo"),
     ("<p title=\"a > b\" data-x='>'>in</p", "in"),
+    ("<p><b>one</b>\n<i>two</i></p>", "one two"),
+    ("<table><tr><td>c1</td><td>c2</td></tr><tr><th>c3<th>c4</table>", "c1 c2\nc3 c4"),
 ])
 def test_small_pages(source, text):
     assert main_text(source) == text
@@ -45,6 +47,25 @@ def test_article_in_a_wrapper_named_like_something_else(wrapper, holder):
     assert main_text(page) == "\n".join(["Title", LONG, LONG])
 
 
+@pytest.mark.parametrize("name", ["widget-text", "share-price", "notice-period", "form-factor", "search-engine"])
+def test_text_in_a_part_whose_name_only_contains_a_telling_word(name):
+    page = f"<article><h1>Title</h1><p>{LONG}</p><section class={name}><p>{LONG}</p></section><p class={name}>12.40</p></article>"
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}\n12.40"
+
+
+@pytest.mark.parametrize("name", ["share-bar", "related-posts", "cookie-notice", "sidebar-text", "comment-text", "ad-slot-3", "newsletter-box"])
+def test_parts_of_the_article_that_are_none_by_name(name):
+    assert main_text(f"<article><h1>Title</h1><p>{LONG}</p><div class={name}><p>{LONG}</p></div></article>") == f"Title\n{LONG}"
+
+
+def test_density_alone_finds_the_article():
+    """No element or name of this page tells what it is."""
+    links = "".join(f"<div><a href=/{i}>Some other story {i}</a></div>" for i in range(30))
+    small = "".join(f"<div><span>{i}</span><a href=/up/{i}>up</a><a href=/down/{i}>down</a></div>" for i in range(30))
+    page = f"<body><div>{links}</div><div>{small}</div><div><p>{LONG} {LONG}</p><p>{LONG}</p><p>{LONG} {LONG}</p></div><div>{links}</div></body>"
+    assert main_text(page) == f"{LONG} {LONG}\n{LONG}\n{LONG} {LONG}"
+
+
 def test_long_comments_are_no_wrapper():
     page = f"<div><h1>Title</h1><p>{LONG}</p></div><div class=comments>" + f"<article class=comment><p>{LONG}</p></article>" * 20 + "</div>"
     assert main_text(page) == f"Title\n{LONG}"
