@@ -3,7 +3,8 @@ rows stream in.
 
 Positive cultures from the stream join the (static) admissions table; a streaming
 aggregation keeps the minimum culture time per (patient, admission, onset) in Spark's
-state store, and each micro-batch's changed keys replace their rows in a snapshot table.
+state store, and each micro-batch's changed keys replace their rows in a stored table, of
+which only the folders that hold them are rewritten.
 A row arriving late with an earlier time lowers the minimum and so replaces the answer.
 """
 
@@ -18,9 +19,11 @@ from cohortkit.functions.text import contains_all
 from cohortkit.functions.timeops import minute_boundaries
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
 from cohortkit.sources.schemas import KNOWN
-from cohortkit.streaming.store import SnapshotTable
+from cohortkit.streaming.store import FolderTable
 
 KEYS = ["subject_id", "hadm_id", "onset"]
+#: Folders of the stored index, by a hash of the admission. Fixed for the life of an index.
+INDEX_FOLDERS = 256
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("subject_id", T.LongType()),
@@ -55,14 +58,20 @@ def index_updates(cultures: DataFrame, admissions: DataFrame,
             .select(*[f.name for f in INDEX_SCHEMA.fields]))
 
 
-def merge_into(table: SnapshotTable, changed: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of the changed keys in the snapshot table (applied once per batch)."""
+def index_table(spark: SparkSession, output_root: str) -> FolderTable:
+    folder = F.pmod(F.xxhash64("subject_id", "hadm_id"), F.lit(INDEX_FOLDERS)).cast("int")
+    return FolderTable(spark, output_root, INDEX_SCHEMA, folder)
+
+
+def merge_into(table: FolderTable, changed: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of the changed keys in the table (applied once per batch)."""
     if table.log.applied(batch_id):
         return
     changed = changed.persist()
     try:
-        kept = table.read().join(changed.select(*keys), keys, "left_anti")
-        table.commit(kept.unionByName(changed.select(*kept.columns)), batch_id)
+        folders = table.folders(changed)
+        kept = table.read(folders).join(changed.select(*keys), keys, "left_anti")
+        table.commit(kept.unionByName(changed.select(*kept.columns)), batch_id, folders)
     finally:
         changed.unpersist()
 
@@ -77,10 +86,10 @@ def start_culture_index_stream(spark: SparkSession, source_path: str, admissions
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     cultures = reader.parquet(source_path)
-    table = SnapshotTable(spark, output_root, INDEX_SCHEMA)
+    table = index_table(spark, output_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, batch, ["subject_id", "hadm_id", "onset"], batch_id)
+        merge_into(table, batch, KEYS, batch_id)
 
     writer = (index_updates(cultures, admissions, params).writeStream
               .outputMode("update")
@@ -91,4 +100,4 @@ def start_culture_index_stream(spark: SparkSession, source_path: str, admissions
 
 
 def read_culture_index(spark: SparkSession, output_root: str) -> DataFrame:
-    return SnapshotTable(spark, output_root, INDEX_SCHEMA).read()
+    return index_table(spark, output_root).read()

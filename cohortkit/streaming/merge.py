@@ -5,8 +5,8 @@ appended to an accumulated copy of its tables (once per batch id), the cohort is
 recomputed over everything received so far, and the result is merged into the stored
 table by key (subject_id, hadm_id, sab_time, hypotension_starts; NULL equal to NULL):
 new keys are inserted, keys whose values changed are updated, keys that no longer
-qualify are deleted. The merged table becomes the next snapshot and the change counts
-are appended to a change log.
+qualify are deleted. Only the folders of touched patients are rewritten, and the change
+counts are appended to a change log.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from cohortkit.plans.infection import COHORT_SCHEMA, SabCohort
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
 from cohortkit.sources.schemas import CLINICAL_TABLES, declared_struct
 from cohortkit.sources.tables import ClinicalTables, check_columns
-from cohortkit.streaming.store import AppendTable, CommitLog, SnapshotTable
+from cohortkit.streaming.store import AppendTable, CommitLog, FolderTable
 
 MERGE_KEY = ["subject_id", "hadm_id", "sab_time", "hypotension_starts"]
 
@@ -68,18 +68,19 @@ class CohortStore:
     that item. Those patients are recomputed from their own rows and merged; the rest of
     the stored table is carried over. A batch with dictionary rows recomputes everyone.
 
-    Received rows are stored in `patient_folders` folders by a hash of the patient, and a
-    batch rereads only the folders of the patients it touches. The number has to stay the
-    same for the life of a store.
+    Received rows and the cohort are stored in `patient_folders` folders by a hash of the
+    patient, and a batch rereads and rewrites only the folders of the patients it touches.
+    The number has to stay the same for the life of a store.
     """
 
     def __init__(self, spark: SparkSession, root: str, params: PhenotypeParams = DEFAULT_PARAMS,
                  patient_folders: int = 256):
         self.spark = spark
+        self.patient_folders = patient_folders
         self.folder = F.pmod(F.xxhash64("subject_id"), F.lit(patient_folders)).cast("int")
         self.root = root.rstrip("/")
         self.params = params
-        self.cohort = SnapshotTable(spark, f"{self.root}/cohort", COHORT_SCHEMA)
+        self.cohort = FolderTable(spark, f"{self.root}/cohort", COHORT_SCHEMA, self.folder)
         self.changes = CommitLog(spark, f"{self.root}/changes")
         self.inputs = {}
         for name in CLINICAL_TABLES:
@@ -122,11 +123,10 @@ class CohortStore:
             return self.spark.createDataFrame([], "subject_id long")
         return reduce(DataFrame.unionByName, parts).filter(F.col("subject_id").isNotNull()).distinct()
 
-    def restricted(self, received: ClinicalTables, patients: DataFrame) -> SabCohort:
-        """The cohort over the given patients' rows; device status still comes from all
+    def restricted(self, received: ClinicalTables, patients: DataFrame, folders: list[int]) -> SabCohort:
+        """The cohort over the rows of the given patients, who are stored in `folders`; device status still comes from all
         procedure rows, and admissions also by the admission ids their cultures name."""
         frames = {n: received.raw(n) for n in GLOBAL_TABLES}
-        folders = [r.f for r in patients.select(self.folder.alias("f")).distinct().collect()]
         for name in CLINICAL_TABLES:
             if name not in UNSPLIT_TABLES:
                 frames[name] = (received.raw(name).filter(F.col("patient_folder").isin(folders))
@@ -152,14 +152,17 @@ class CohortStore:
             self.inputs[name].append(rows, batch_id)
         received = self.received()
         patients = self.affected_patients(batch_id, frames, received)
-        stored = self.cohort.read()
         if patients is None:
             cohort = SabCohort(received, self.params)
+            folders = list(range(self.patient_folders))
+            stored = self.cohort.read()
             carried = stored.limit(0)
             touched = stored
         else:
             patients = patients.persist()
-            cohort = self.restricted(received, patients)
+            folders = self.cohort.folders(patients)
+            stored = self.cohort.read(folders)
+            cohort = self.restricted(received, patients, folders)
             carried = stored.join(patients, "subject_id", "left_anti")
             touched = stored.join(patients, "subject_id", "left_semi")
         classified = classify_changes(touched, cohort.infection_cohort, MERGE_KEY).persist()
@@ -174,7 +177,7 @@ class CohortStore:
             # Before the commit, which makes them visible: a stop in between loses nothing.
             self.changes.append(batch_id, folder)
             kept = classified.filter(F.col("change") != "delete").drop("change")
-            self.cohort.commit(carried.unionByName(kept), batch_id)
+            self.cohort.commit(carried.unionByName(kept), batch_id, folders)
         finally:
             classified.unpersist()
             cohort.release()

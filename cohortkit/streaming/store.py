@@ -1,16 +1,17 @@
-"""Durable outputs of incremental jobs, kept as immutable Parquet snapshots.
+"""Durable inputs and outputs of incremental jobs, kept as immutable Parquet folders.
 
-Every applied micro-batch writes its output to a new folder and then appends one commit
-record (batch id, folder) to a commit log. Readers take the newest committed snapshot, so
-a job stopped mid-write leaves the previous snapshot in force, and a batch that is
-replayed after a restart is recognised by its id and not applied twice. Nothing is ever
-deleted or overwritten; old snapshots can be expired by the table's owner.
+Every applied micro-batch writes its rows to new folders and then commits their names to a
+log. Readers take committed folders only, so a job stopped mid-write leaves the previous
+version in force, and a batch that is replayed after a restart is recognised by its id and
+not applied twice. Nothing is ever deleted or overwritten; old versions can be expired by
+the table's owner.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,62 +22,61 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+#: Every so many commits, one holds all records until then, and readers open nothing before it.
+SUMMARY_EVERY = 50
+
+
 class CommitLog:
-    """Append-only list of (batch_id, path) records under root/_commits."""
+    """List of (batch_id, path) records, one folder under root/_commits for each commit.
+
+    Names are listed in full, but at most SUMMARY_EVERY small files and a summary are read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/_commits"
 
-    def records(self) -> list[tuple[int, str]]:
-        """All commit records, oldest first. The log holds one small row per batch."""
+    def _live_folders(self) -> list[str]:
+        """Names of the newest summary and of the commits after it, or of all commits."""
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path).collect()
-        except Exception as exc:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            files = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                     .parquet(self.path).inputFiles())
+        except AnalysisException as exc:  # the log does not exist before the first commit
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return sorted((r.batch_id, r.path) for r in rows)
+        names = sorted({f.rsplit("/", 2)[1] for f in files})
+        newest = max((n for n in names if n.endswith("-all")), default="")
+        # a batch that ran again may have records beside a summary of the same number
+        return [n for n in names if n == newest or n[:12] >= newest[:12]]
+
+    def records(self) -> list[tuple[int, str]]:
+        """All commit records, oldest first."""
+        return self._read(self._live_folders())
+
+    def _read(self, folders: list[str]) -> list[tuple[int, str]]:
+        if not folders:
+            return []
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(*(f"{self.path}/{n}" for n in folders)).collect()
+        return sorted({(r.batch_id, r.path) for r in rows})
 
     def applied(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.records())
 
-    def last_batch(self) -> int | None:
-        recs = self.records()
-        return recs[-1][0] if recs else None
-
     def append(self, batch_id: int, *paths: str) -> None:
         """Commit a batch; its records become visible together."""
-        self.spark.createDataFrame([(int(batch_id), path) for path in paths], _COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.path)
+        rows, kind = [(int(batch_id), path) for path in paths], ""
+        before = self._live_folders()
+        if len(before) >= SUMMARY_EVERY:
+            rows, kind = self._read(before) + rows, "-all"
+        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+         .write.parquet(f"{self.path}/{int(batch_id):012d}-{uuid.uuid4().hex}{kind}"))
 
     def new_folder(self, batch_id: int, kind: str) -> str:
         return f"{self.root}/{kind}/{int(batch_id):012d}-{uuid.uuid4().hex}"
 
 
-class SnapshotTable:
-    """A table whose every version is a complete snapshot; the newest commit wins."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.schema = schema
-        self.log = CommitLog(spark, root)
-
-    def read(self) -> DataFrame:
-        recs = self.log.records()
-        if not recs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(recs[-1][1])
-
-    def commit(self, df: DataFrame, batch_id: int) -> str:
-        folder = self.log.new_folder(batch_id, "snapshots")
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(folder)
-        self.log.append(batch_id, folder)
-        return folder
-
-
 class AppendTable:
     """Rows accumulated batch by batch under one folder; only committed batches count.
 
@@ -140,6 +140,10 @@ class FolderTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def folders(self, keys: DataFrame) -> list[int]:
+        """The folders that hold the rows of some keys."""
+        return [r.folder for r in keys.select(self.folder_of.alias("folder")).distinct().collect()]
+
     def commit(self, df: DataFrame, batch_id: int, folders: list[int]) -> None:
         """Replace `folders` by the rows of `df`, which all belong there."""
         version = f"{int(batch_id):012d}-{uuid.uuid4().hex}"

@@ -134,3 +134,17 @@ def test_folder_table_rewrites_touched_folders_only(spark, tmp_path):
     table.commit(rows(), 3, [2])
     assert [tuple(r) for r in table.read().collect()] == [(5, "d")]
     assert table.log.applied(2) and not table.log.applied(4)
+
+
+def test_commit_log_opens_few_files_after_many_batches(spark, tmp_path, monkeypatch):
+    from cohortkit.streaming import store
+
+    monkeypatch.setattr(store, "SUMMARY_EVERY", 3)
+    log = store.CommitLog(spark, str(tmp_path / "t"))
+    assert log.records() == [] and not log.applied(0)
+    for batch in range(8):
+        log.append(batch, f"a{batch}", f"b{batch}")
+        assert len(log._live_folders()) <= 3
+    log.append(7, "again")  # a batch that ran twice
+    assert log.records() == sorted([(b, f"{k}{b}") for b in range(8) for k in "ab"] + [(7, "again")])
+    assert log.applied(0) and log.applied(7) and not log.applied(8)
