@@ -126,3 +126,19 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, block):
     root = _reachable(list(vectors), linked)
     assert sum(root[r["vec_id"]] == r["component_id"] for r in rows) >= 0.95 * len(rows)
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_near_vectors_with_more_lists_and_many_copies(spark):
+    """1,500 different vectors need more lists than the 4 of the first sample; one vector makes up a third of all rows."""
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(150, 16))
+    x = centres[random.integers(0, 150, 1500)] + random.normal(size=(1500, 16)) * 0.25
+    x = np.concatenate([x, np.repeat(x[:1], 750, axis=0)])
+    vectors = spark.createDataFrame([(i, v.tolist(), 0, "a") for i, v in enumerate(x)], "vec_id long, embedding array<double>, n int, row string")
+    rows = near_vectors(vectors, n_lists=4, probes=1, sample=400).toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    wanted = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert (rows["n_links"] <= wanted).all()
+    assert rows["n_links"].sum() >= 0.9 * wanted.sum()
+    assert rows["n_links"][1:1500].sum() >= 0.9 * wanted[1:1500].sum()
+    assert (rows["component_id"][1500:] == rows["component_id"][0]).all()
