@@ -3,7 +3,8 @@
 Rules decide the URLs they fit. From those, the tree learns about the others: under each
 host, path segments that vary become wildcards, branches with statistically similar shares
 of blocked URLs merge, and a template whose smoothed share of blocked URLs is high rejects
-every URL that follows it.
+every URL that follows it. A branch about which rules tell too little joins those siblings
+whose URLs go on in the same way.
 """
 
 from __future__ import annotations
@@ -48,6 +49,16 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+def alike(known: Column, bad: Column) -> Column:
+    """Wildcard of branches with `bad` blocked ones among `known` URLs: those whose blocked
+    share is surely (by its Wilson interval) on the same side of one half are alike."""
+    share, z = bad / known, 1.96
+    middle = (share + z * z / (2 * known)) / (1 + z * z / known)
+    spread = z * F.sqrt(share * (1 - share) / known + z * z / (4 * known * known)) / (1 + z * z / known)
+    return (F.when(known == 0, "*").when(middle - spread > 0.5, "*blocked")
+            .when(middle + spread < 0.5, "*allowed").otherwise("*mixed"))
+
+
 def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, depth: int = 6, common: float = 0.02,
                 reject: float = 0.5, weight: float = 2.0, expected: float = 0.1) -> DataFrame:
     """Verdict on each URL of `pages` (page_id, url; other columns are ignored).
@@ -75,19 +86,20 @@ def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, depth: int =
         segment = F.when(deeper, F.when(F.get("segments", F.lit(level - 1)).rlike(VARIABLE), "*")
                          .otherwise(F.get("segments", F.lit(level - 1))))
         paths = paths.withColumn("segment", segment)
-        branches = (paths.where(deeper).groupBy("host", "template", "segment")
-                    .agg(*(F.sum(c).alias(c) for c in ("n", "known", "bad"))))
+        # how URLs go on below a branch: one bit for each continuation, variable segments aside
+        onward = F.transform(F.slice("segments", level + 1, depth), lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
+        branches = (paths.where(deeper).withColumn("continuation", F.xxhash64(onward)).groupBy("host", "template", "segment")
+                    .agg(*(F.sum(c).alias(c) for c in ("n", "known", "bad")),
+                         F.bit_or(F.expr("shiftleft(1L, cast(pmod(continuation, 64) as int))")).alias("shape")))
         siblings = branches.groupBy("host", "template").agg(F.sum("n").alias("among"))
-        # Wilson interval of the blocked share: branches on the same side of one half are alike
-        share, n, z = F.col("bad") / F.col("known"), F.col("known"), 1.96
-        middle = (share + z * z / (2 * n)) / (1 + z * z / n)
-        spread = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n)) / (1 + z * z / n)
-        alike = (F.when(n == 0, "*").when(middle - spread > 0.5, "*blocked")
-                 .when(middle + spread < 0.5, "*allowed").otherwise("*mixed"))
-        rare = F.col("n") < common * F.col("among")
-        steps = (branches.join(siblings, ["host", "template"])
-                 .select("host", "template", "segment",
-                         F.when((F.col("segment") == "*") | rare, alike).otherwise(F.col("segment")).alias("step")))
+        branches = branches.join(siblings, ["host", "template"]).withColumn(
+            "varies", (F.col("segment") == "*") | (F.col("n") < common * F.col("among")))
+        kin = (branches.where("varies").groupBy("host", "template", "shape")
+               .agg(F.sum("known").alias("kin_known"), F.sum("bad").alias("kin_bad")))
+        own, kins = alike(F.col("known"), F.col("bad")), alike(F.col("kin_known"), F.col("kin_bad"))
+        step = F.when(own.isin("*blocked", "*allowed"), own).otherwise(kins)
+        steps = (branches.join(kin, ["host", "template", "shape"], "left")
+                 .select("host", "template", "segment", F.when(F.col("varies"), step).otherwise(F.col("segment")).alias("step")))
         paths = keep(paths.join(steps, ["host", "template", "segment"], "left")
                      .withColumn("template", F.concat("template", F.when(F.col("step").isNull(), "")
                                                       .otherwise(F.concat(F.lit("/"), "step"))))

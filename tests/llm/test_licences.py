@@ -45,3 +45,20 @@ def test_relatives_are_told_apart(spark):
     ]
     docs = spark.createDataFrame([(i, "some words before it. " + text + " And more.") for i, (text, _) in enumerate(rows)], "doc_id long, text string")
     assert [r["licence"] for r in licence_notices(docs).orderBy("doc_id").collect()] == [name for _, name in rows]
+
+
+def test_versions_tags_and_denials(spark):
+    """Made-up texts around common notices."""
+    rows = [
+        ("It is licensed under the GNU General Public License v3.", "GPL", "3.0"),
+        ("You can redistribute it under the terms, licensed under the GNU Lesser General Public License, version 2.1", "LGPL", "2.1"),
+        ("SPDX-License-Identifier: GPL-3.0-only", "GPL", "3.0"), ("SPDX-License-Identifier: MIT", "MIT", None),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA", "4.0"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "2.0"),
+        (TEMPLATES["GPL"].replace("*", "") + " as published by the Free Software Foundation, either version 2 of the License", "GPL", "2.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC", "4.0"), ("available under the MIT license, 3 files", "MIT", None),
+        ("This is not released under the MIT License", None, None), ("It isn't available under the MIT License", None, None),
+        ("The old part is not released under the MIT License. " + "More words follow here. " * 5 + "The rest is released under the MIT License.", "MIT", None),
+    ]
+    docs = spark.createDataFrame([(i, "Some words. " + text) for i, (text, _, _) in enumerate(rows)], "doc_id long, text string")
+    found = licence_notices(docs).orderBy("doc_id").collect()
+    assert [(r["licence"], r["version"]) for r in found] == [(name, version) for _, name, version in rows]

@@ -97,6 +97,19 @@ def test_template_learns_from_rules(spark):
     assert {r["verdict"] for r in rows if "/news/" in r["path"]} == {"allow"}
 
 
+def test_branches_without_rules_join_siblings_that_go_on_alike(spark):
+    """Shops under one host: rules block some, and others built the same way follow; articles don't."""
+    from cohortkit.llm.url_templates import Rule
+
+    rules = tuple(Rule("block", f"host.org/shop-{chr(97 + i)}/") for i in range(20))
+    urls = [f"http://host.org/shop-{chr(97 + i % 26)}{'x' * (i // 26)}/offer/{i}" for i in range(78)]
+    urls += [f"http://host.org/author-{chr(97 + i % 26)}{'x' * (i // 26)}/article/{i}" for i in range(78)]
+    rows = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {r["verdict"] for r in rows if "/offer/" in r["path"]} == {"block"}
+    assert {r["verdict"] for r in rows if "/article/" in r["path"]} == {"allow"}
+    assert sum(r["rule"] is None for r in rows if r["verdict"] == "block") == 58
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.org/{i}\r\nX: é %", "é" * 60 if i % 3 else f"<p>{i}</p>") for i in range(40)]
     pages += [(40, None, None), (41, "http://a.org", ""), (42, "u", "long " * 200_000), (42, "u", "long " * 200_000)]
