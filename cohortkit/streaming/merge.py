@@ -56,6 +56,8 @@ def classify_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFram
 GLOBAL_TABLES = ("d_items", "d_labitems", "d_icd_procedures")
 # Other patients' cultures can name an admission, so admissions are read whole.
 UNSPLIT_TABLES = (*GLOBAL_TABLES, "admissions")
+# What makes an item a device: the categories it was ever ordered under.
+ORDER_KINDS = ("itemid", "ordercategoryname")
 
 
 class CohortStore:
@@ -70,7 +72,8 @@ class CohortStore:
 
     Received rows and the cohort are stored in `patient_folders` folders by a hash of the
     patient, and a batch rereads and rewrites only the folders of the patients it touches.
-    The number has to stay the same for the life of a store.
+    The number has to stay the same for the life of a store. Devices are judged from the
+    distinct pairs of item and order category of each batch, which are stored on their own.
     """
 
     def __init__(self, spark: SparkSession, root: str, params: PhenotypeParams = DEFAULT_PARAMS,
@@ -90,11 +93,16 @@ class CohortStore:
             self.inputs[name] = AppendTable(spark, f"{self.root}/inputs/{name}", schema,
                                             partition_by="patient_folder" if split else None)
 
+        kinds = T.StructType([declared_struct("procedureevents")[name] for name in ORDER_KINDS])
+        self.order_kinds = AppendTable(spark, f"{self.root}/order_kinds", kinds)
+
     def received(self) -> ClinicalTables:
         return ClinicalTables(self.spark, frames={n: t.read() for n, t in self.inputs.items()})
 
-    def _device_items(self, tables: ClinicalTables) -> DataFrame:
-        return SabCohort(tables, self.params, reuse_intermediates=False).device_concepts
+    def _device_items(self, received: ClinicalTables, before_batch: int | None = None) -> DataFrame:
+        """Device items by the procedure rows of all batches, or of those before one."""
+        frames = {"procedureevents": self.order_kinds.read(before_batch), **{n: received.raw(n) for n in GLOBAL_TABLES}}
+        return SabCohort(ClinicalTables(self.spark, frames=frames), self.params, reuse_intermediates=False).device_concepts
 
     def affected_patients(self, batch_id: int, frames: dict[str, DataFrame],
                           received: ClinicalTables) -> DataFrame | None:
@@ -112,20 +120,18 @@ class CohortStore:
         if "procedureevents" in frames:
             # Items that were no device before this batch (judged from earlier batches
             # only, so a replayed batch finds the same ones) but are one now.
-            before = ClinicalTables(self.spark, frames={
-                "procedureevents": self.inputs["procedureevents"].read(before_batch=batch_id),
-                **{n: received.raw(n) for n in GLOBAL_TABLES}})
             new_items = self._device_items(received).join(
-                self._device_items(before), "itemid", "left_anti")
-            holders = received.table("procedureevents").join(new_items, "itemid", "left_semi")
-            parts.append(holders.select("subject_id"))
+                self._device_items(received, batch_id), "itemid", "left_anti")
+            if not new_items.isEmpty():
+                holders = received.table("procedureevents").join(new_items, "itemid", "left_semi")
+                parts.append(holders.select("subject_id"))
         if not parts:
             return self.spark.createDataFrame([], "subject_id long")
         return reduce(DataFrame.unionByName, parts).filter(F.col("subject_id").isNotNull()).distinct()
 
     def restricted(self, received: ClinicalTables, patients: DataFrame, folders: list[int]) -> SabCohort:
-        """The cohort over the rows of the given patients, who are stored in `folders`; device status still comes from all
-        procedure rows, and admissions also by the admission ids their cultures name."""
+        """The cohort over the rows of the given patients, who are stored in `folders`; device status still comes from
+        everyone's procedures, and admissions also by the admission ids their cultures name."""
         frames = {n: received.raw(n) for n in GLOBAL_TABLES}
         for name in CLINICAL_TABLES:
             if name not in UNSPLIT_TABLES:
@@ -150,6 +156,8 @@ class CohortStore:
             if name not in UNSPLIT_TABLES:
                 rows = rows.withColumn("patient_folder", self.folder)
             self.inputs[name].append(rows, batch_id)
+            if name == "procedureevents":
+                self.order_kinds.append(rows.select(*ORDER_KINDS).distinct(), batch_id)
         received = self.received()
         patients = self.affected_patients(batch_id, frames, received)
         if patients is None:
