@@ -15,19 +15,21 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.frames import keep
 
 WINDOW = 4096
 END_ID = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
+BATCH_ROWS = 1000
 _PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: Byte-level vocabularies spell bytes that don't print as the characters from 256 on.
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
@@ -61,6 +63,9 @@ class WordEncoder(dict):
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:  # a single text may hold as many words
+            self.clear()
+            self.parts.clear()
         text = word.decode()
         core = text.rstrip(".,;:!?*#$%&|")
         if core.isalpha() and core.lower().isalpha() and "Σ" not in core:  # its lower case depends on its place
@@ -71,12 +76,23 @@ class WordEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.parts.clear()
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Python gets at most so many rows at once from jobs that run meanwhile. A batch of whole
+    texts is held by the JVM and by Python, for each core of an executor."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Token ids of each row of `docs` (doc_id, text): doc_id, row, n_tokens, ids.
 
@@ -211,7 +227,8 @@ def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int =
     null or empty text is a document of `end_id` alone. Rows that repeat an id are packed
     each for itself. An empty table gives no rows.
     """
-    tokens = keep(token_ids(docs, tokenizer, end_id))
+    with small_batches(docs.sparkSession):
+        tokens = keep(token_ids(docs, tokenizer, end_id))
     sizes = keep(tokens.select("row", "n_tokens", (F.col("n_tokens") % window).cast("int").alias("rest"),
                                F.expr(f"n_tokens div {window}").alias("windows"), F.shiftright("row", 33).alias("part")))
     counts = np.zeros(window, np.int64)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cohortkit.llm import packing
 from cohortkit.llm.mixing import mixed_documents, mixture
 from cohortkit.llm.packing import Plan, packed
 from cohortkit.llm.toxicity import train
@@ -93,6 +95,26 @@ def test_packed_ids_are_the_tokenizer_s(spark):
     assert packed(spark.createDataFrame([], DOCS), path).count() == 0
 
 
+def test_one_text_of_many_words_keeps_few_of_them(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = " ".join(f"word{i % 700}, ab" for i in range(2000))
+    assert encoder.ids(text) == np.array(encoder.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert len(encoder) <= 100 and len(encoder.parts) <= 200
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with packing.small_batches(spark, 300):
+        assert [r["n"] for r in spark.range(0, 1000, 1, 1).mapInArrow(sizes, "n long").collect()] == [300, 300, 300, 100]
+    assert spark.conf.get(name) == before
+
+
 def test_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(4)  # the words, toxic ones too, are made up for the test
     texts = [" ".join(f"w{n}" for n in random.zipf(1.3, 60) % 5000) + (f" vile{random.integers(0, 9)}!" if i % 8 == 0 else "") for i in range(1600)]
