@@ -10,6 +10,10 @@ batch are sorted by a 64-bit fingerprint of their first `least` bytes, which put
 side by side. The sorted array is then scanned against the levels, the sorted arrays of all
 batches before; what they hold is repeated. Afterwards the batch becomes a level of its own,
 and levels of about equal size merge. So a shard with n batches keeps about log n levels.
+
+The runs of one document lie in many shards, more the more text there is. So a shard does not
+return a row for each document, but one for each block of documents; a block then joins what
+all shards found, and returns one row for each document that loses anything.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ LEAST = 50
 SEED = 12  # bytes of the strings that choose a shard
 BATCHES = 4
 SHARD_BYTES = 8 << 20  # of text whose runs one shard compares
+BLOCK_BYTES = 32 << 20  # of text whose removed spans are joined at once
 BUFFER_BYTES = 12 << 20  # of text that a task reads before it sends pieces
 SLICE_BYTES = 1 << 18
 NO_ID = (1 << 63) - 1
@@ -149,21 +154,54 @@ def _unpacked(body: bytes) -> tuple[np.ndarray, ...]:
             np.frombuffer(body, np.uint8, offset=at))
 
 
+FOUND = "block int, ids array<long>, sums array<long>, sizes array<int>, spans array<int>"
 SPANS = "id long, sum long, spans array<int>"  # a text has less than 2^31 bytes
 
 
-def _spans(ids: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
-    """One row for each document: its spans as start, end, start, end..."""
-    order = np.lexsort((start, sums, ids))
-    ids, sums, both = ids[order], sums[order], np.stack([start[order], end[order]], 1).ravel()
-    new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (sums[1:] != sums[:-1]))) if len(ids) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(2 * new, len(both)), pa.int32()), pa.array(both, pa.int32()))
-    return pa.table({"id": pa.array(ids[new], pa.int64()), "sum": pa.array(sums[new], pa.int64()), "spans": lists})
-
-
-def _compare(shard: pa.Table, least: int) -> pa.Table:
-    """Spans of the shard's runs that documents with smaller ids hold."""
-    levels, out = Levels(), []
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Places where a row differs from the one before, the first included."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def _lists(first: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    """The values in lists that begin at the places `first`."""
+    return pa.ListArray.from_arrays(pa.array(np.append(first, len(values)), pa.int32()), pa.array(values, kind))
+
+
+def _by_block(ids: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray, blocks: int) -> pa.Table:
+    """One row for each block: its documents, their numbers of spans, and the spans as start, end, start, end..."""
+    block = _mixed((ids ^ (ids >> 32) ^ sums).astype(np.uint32)) % np.uint32(blocks)
+    order = np.lexsort((sums, ids, block))
+    ids, sums, block, both = ids[order], sums[order], block[order], np.stack([start[order], end[order]], 1).ravel()
+    docs = _changes(ids, sums)
+    rows = _changes(block[docs])
+    return pa.table({"block": pa.array(block[docs][rows], pa.int32()), "ids": _lists(rows, ids[docs], pa.int64()),
+                     "sums": _lists(rows, sums[docs], pa.int64()), "sizes": _lists(rows, np.diff(np.append(docs, len(ids))), pa.int32()),
+                     "spans": _lists(2 * docs[rows], both, pa.int32())})
+
+
+def _joined(block: pa.Table) -> pa.Table:
+    """One row for each document of a block: its spans in order, those that overlap or touch joined."""
+    ids, sums, sizes, both = (pa.concat_arrays([c.flatten() for c in block[name].chunks]).to_numpy() for name in ("ids", "sums", "sizes", "spans"))
+    order = np.lexsort((sums, ids))
+    docs = order[_changes(ids[order], sums[order])]
+    number = np.zeros(len(ids), np.int64)
+    number[order] = np.repeat(np.arange(len(docs)), np.diff(np.append(_changes(ids[order], sums[order]), len(ids))))
+    start, end = np.repeat(number, sizes) * (1 << 32) + both.reshape(-1, 2).T  # documents lie apart
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+    start, end = start[new], reach[np.append(new[1:], len(reach)) - 1]
+    both = np.stack([start, end], 1).ravel() & ((1 << 32) - 1)
+    return pa.table({"id": pa.array(ids[docs], pa.int64()), "sum": pa.array(sums[docs], pa.int64()),
+                     "spans": _lists(2 * _changes(start >> 32), both, pa.int32())})
+
+
+def _compare(shard: pa.Table, least: int, blocks: int) -> pa.Table:
+    """Spans of the shard's runs that documents with smaller ids hold, by block of documents."""
+    levels, out = Levels(), [(np.zeros(0, np.int64),) * 4]
     rows = sorted(zip(shard["batch"].to_pylist(), range(shard.num_rows), strict=True))
     for batch, group in groupby(rows, key=lambda r: r[0]):
         parts, prints = [], []
@@ -171,7 +209,7 @@ def _compare(shard: pa.Table, least: int) -> pa.Table:
             *described, text = _unpacked(shard["body"][row].as_py())
             if batch < 0:  # known to be repeated when they were sent
                 ids, sums, start, runs = described
-                out.append(_spans(ids, sums, start, start + runs + least - 1))
+                out.append((ids, sums, start, start + runs + least - 1))
                 continue
             runs = described[3]
             size = runs + least - 1
@@ -196,8 +234,8 @@ def _compare(shard: pa.Table, least: int) -> pa.Table:
         first = np.flatnonzero(again & (apart | ~np.append(False, again[:-1])))
         last = np.flatnonzero(again & (np.append(apart[1:], True) | ~np.append(again[1:], False)))
         begin = start[piece[first]] + first - (np.cumsum(runs) - runs)[piece[first]]
-        out.append(_spans(ids[piece[first]], sums[piece[first]], begin, begin + (last - first) + least))
-    return pa.concat_tables(out)
+        out.append((ids[piece[first]], sums[piece[first]], begin, begin + (last - first) + least))
+    return _by_block(*(np.concatenate(c) for c in zip(*out, strict=True)), blocks)
 
 
 def _sent(batches: Iterator[pa.RecordBatch], least: int, shards: int, bounds: list[int]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +287,7 @@ def _sent(batches: Iterator[pa.RecordBatch], least: int, shards: int, bounds: li
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the spans of each document, and leave out what they cover."""
+    """Leave out what the spans of each document cover."""
     for whole in batches:
         for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
             kept, removed = [], []
@@ -259,11 +297,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kept.append(text)
                     removed.append([])
                     continue
-                start, end = np.concatenate([s.values.to_numpy() for s in spans]).reshape(-1, 2).T
-                order = np.argsort(start, kind="stable")
-                start, reach = start[order], np.maximum.accumulate(end[order])
-                new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
-                start, end = start[new].tolist(), reach[np.append(new[1:], len(reach)) - 1].tolist()
+                start, end = np.reshape(spans.as_py(), (-1, 2)).T.tolist()
                 kept.append(b"".join([text[a:b] for a, b in zip([0, *end], [*start, len(text)], strict=True)]))
                 removed.append([{"start": a, "end": b} for a, b in zip(start, end, strict=True)])
             yield pa.RecordBatch.from_arrays(
@@ -291,7 +325,8 @@ def without_repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     shards, bounds = -(-(size or 1) // SHARD_BYTES), sorted(set(bounds or []))
     sent = (texts.where(F.octet_length("text") >= least).select("id", "sum", "text")
             .mapInArrow(lambda rows: _sent(rows, least, shards, bounds), "shard int, batch int, body binary"))
-    spans = (sent.groupBy("shard").applyInArrow(lambda shard: _compare(shard, least), SPANS)
-             .groupBy(key).agg(F.collect_list("spans").alias("spans")))
+    blocks = -(-(size or 1) // BLOCK_BYTES)
+    spans = (sent.groupBy("shard").applyInArrow(lambda shard: _compare(shard, least, blocks), FOUND)
+             .groupBy("block").applyInArrow(_joined, SPANS))
     result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
     return texts.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(_cut, result)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from cohortkit.llm import repeated_passages
@@ -41,6 +43,7 @@ def _plain(rows, least):
 def test_same_as_comparing_all_runs(spark, monkeypatch, least, shard_bytes):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(repeated_passages, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 2 * shard_bytes)
     texts = _texts()
     ids = [*range(len(texts) - 4), 7, 7, None, None]  # repeated and missing ids
     docs = spark.createDataFrame([(i, t, "", "") for i, t in zip(ids, texts, strict=True)], DOCS)
@@ -63,3 +66,16 @@ def test_levels_merge_and_keep_all():
         levels.add(batch)
         seen |= set(batch.tolist())
     assert len(levels.arrays) <= 7
+
+
+def test_rows_do_not_grow_with_documents_times_shards():
+    """Forty equal texts over many shards: a shard returns a row for each block, a block one for each document."""
+    text = np.random.default_rng(7).integers(97, 123, 3000, np.uint8).tobytes()
+    docs = pa.RecordBatch.from_pydict({"id": list(range(40)), "sum": [0] * 40, "text": [text] * 40})
+    sent = pa.Table.from_batches(repeated_passages._sent(iter([docs]), 50, 8, [20]))
+    shards = [sent.filter(pa.compute.equal(sent["shard"], i)) for i in range(8)]
+    found = [repeated_passages._compare(shard, 50, 2) for shard in shards]
+    assert all(0 < shard.num_rows <= 2 for shard in found)
+    every = pa.concat_tables(found)
+    joined = pa.concat_tables([repeated_passages._joined(every.filter(pa.compute.equal(every["block"], i))) for i in range(2)])
+    assert sorted(zip(joined["id"].to_pylist(), joined["spans"].to_pylist(), strict=True)) == [(i, [0, 3000]) for i in range(1, 40)]
