live_pressure_alerts: find spells in one pass over the stored readings

Symptom: Each batch read, joined and grouped all stored readings of the touched admissions twice.
Evidence: The plan scanned the readings once for the next normal time and once more to join back low times that no normal time follows.
Fix: next_later_time can keep times without a later one, so alerts need no second reading and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 950 s, shuffle 2.18 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.71 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 336 -> 264 MB; at 6 GB of input CPU 3346 -> 2108 s, shuffle 13.06 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 29.08 -> 22.25 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1214 -> 1179 MB; with hot keys, at 1 GB of input CPU 1321 -> 960 s, shuffle 2.27 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.90 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 370 -> 265 MB.

@@ -114,17 +114,17 @@ def calendar_window_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def next_later_time(events: DataFrame, keys: Sequence[str], time_col: str,
                     source: Column, target: Column, out_col: str = "next_time",
-                    bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+                    bucket_hours: int = DEFAULT_BUCKET_HOURS, keep_open: bool = False) -> DataFrame:
     """For each distinct (keys, time) holding a source event, the earliest strictly later
     time of the same key holding a target event.
 
-    Output columns: keys, time_col, out_col. Times with no later target give no row; a
-    target at the same instant does not count, and a time holding both kinds is still a
-    source time. Instead of pairing every source with every later target (quadratic per
-    key), each key's timeline is cut into time buckets: a running minimum over each
-    bucket, in descending time, finds the next target inside the bucket, and a running
-    minimum over the per-bucket first targets finds the next one in any later bucket.
-    The only window over a whole key runs on one row per bucket.
+    Output columns: keys, time_col, out_col. Times with no later target give no row, or one
+    with a NULL out_col with keep_open. A target at the same instant does not count, and a
+    time holding both kinds is still a source time. Instead of pairing every source with
+    every later target (quadratic per key), each key's timeline is cut into time buckets: a
+    running minimum over each bucket, in descending time, finds the next target inside the
+    bucket, and a running minimum over the per-bucket first targets finds the next one in
+    any later bucket. The only window over a whole key runs on one row per bucket.
     """
     keys = list(keys)
     micros = "_t_us"
@@ -161,10 +161,10 @@ def next_later_time(events: DataFrame, keys: Sequence[str], time_col: str,
     per_bucket = (per_bucket.withColumn("_next_out", F.min("_first_tgt").over(later))
                   .filter(F.col("_has_src"))
                   .select(*keys, _BUCKET, "_next_out"))
-    return (sources.join(per_bucket, keys + [_BUCKET], "inner")
-            .select(*keys, time_col,
-                    F.coalesce(F.col("_next_in"), F.col("_next_out")).alias(out_col))
-            .filter(F.col(out_col).isNotNull()))
+    found = (sources.join(per_bucket, keys + [_BUCKET], "inner")
+             .select(*keys, time_col,
+                     F.coalesce(F.col("_next_in"), F.col("_next_out")).alias(out_col)))
+    return found if keep_open else found.filter(F.col(out_col).isNotNull())
 
 
 def time_to_recovery(readings: DataFrame, keys: Sequence[str], time_col: str,

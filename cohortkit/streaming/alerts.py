@@ -35,8 +35,8 @@ def alerts_for(points: DataFrame, params: PhenotypeParams = DEFAULT_PARAMS) -> D
     times = (points.filter(F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull())
              .groupBy(*ADMISSION, "charttime").agg(F.bool_or("has_low").alias("low")))
     low = F.col("low")
-    normal = next_later_time(times, ADMISSION, "charttime", low, ~low, "normal_time", params.time_bucket_hours)
-    spells = (times.filter(low).join(normal, [*ADMISSION, "charttime"], "left")
+    spells = (next_later_time(times, ADMISSION, "charttime", low, ~low, "normal_time",
+                              params.time_bucket_hours, keep_open=True)
               .groupBy(*ADMISSION, "normal_time").agg(F.min("charttime").alias("spell_start")))
     lasted = minute_boundaries("spell_start", "normal_time") >= F.lit(params.min_hypotension_min)
     wait = F.make_dt_interval(mins=F.lit(params.min_hypotension_min))

@@ -68,6 +68,25 @@ def test_late_readings_shorten_and_add_recoveries(spark):
     assert run() == {(t(12, 10), t(12, 11), 60), (t(12, 13), t(12, 14), 60)}
 
 
+def test_alerts_stand_without_later_readings_and_read_points_once(spark, tmp_path):
+    from cohortkit.streaming.alerts import alerts_for
+
+    schema = "subject_id long, hadm_id long, charttime timestamp_ntz, has_low boolean"
+    # Made-up readings: spells without end, ended soon, ended late, a repeated time that is
+    # low and normal at once, and rows without a patient or an admission.
+    spark.createDataFrame([
+        (1, 11, t(10, 8), True), (1, 11, t(12, 8), True),
+        (2, 12, t(10, 8), True), (2, 12, t(10, 8, 59), False),
+        (3, 13, t(10, 8), True), (3, 13, t(10, 8), False), (3, 13, t(11, 9), False), (3, 13, t(11, 10), True),
+        (None, 14, t(10, 8), True), (4, None, t(10, 8), True), (5, 15, t(10, 8), None),
+    ], schema).write.parquet(str(tmp_path / "points"))
+    found = alerts_for(spark.read.parquet(str(tmp_path / "points")))
+    assert sorted((r.hadm_id, r.spell_start, r.alert_time) for r in found.collect()) == [
+        (11, t(10, 8), t(10, 9)), (13, t(10, 8), t(10, 9)), (13, t(11, 10), t(11, 11))]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_merge_moves_an_event_from_community_to_hospital(spark):
     store = CohortStore(spark, fresh(spark, "merge"))
 
