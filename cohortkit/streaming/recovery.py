@@ -21,6 +21,7 @@ from cohortkit.functions.timeops import minute_boundaries
 from cohortkit.operators.concepts import bounded_broadcast
 from cohortkit.operators.temporal import next_later_time
 from cohortkit.plans.params import DEFAULT_PARAMS, PhenotypeParams
+from cohortkit.session import durable
 from cohortkit.sources.schemas import KNOWN
 from cohortkit.sources.tables import size_in_memory
 from cohortkit.streaming.store import AppendTable, FolderTable
@@ -98,16 +99,19 @@ def apply_readings(spark: SparkSession, batch: DataFrame, batch_id: int, systoli
     batch_points = systolic_points(batch, systolic_items, items_bound, params).persist()
     try:
         store.append(batch_points, batch_id)
-        touched = batch_points.select(*ADMISSION).distinct()
-        # At most STORE_BUCKETS small integers: the folders this batch can affect.
-        buckets = [r.adm_bucket for r in batch_points.select("adm_bucket").distinct().collect()]
-        points = (store.read().filter(F.col("adm_bucket").isin(buckets))
-                  .join(touched, ADMISSION, "left_semi"))
-        refreshed = answer(points, params)
-        kept = result.read(buckets).join(touched, ADMISSION, "left_anti")
-        result.commit(kept.unionByName(refreshed), batch_id, buckets)
+        # Written down, since Spark doesn't share a shuffle between branches that read
+        # persisted rows: each branch of `answer` would join and shuffle all points anew.
+        touched = durable(batch_points.select(*ADMISSION, "adm_bucket").distinct())
     finally:
         batch_points.unpersist()
+    # At most STORE_BUCKETS small integers: the folders this batch can affect.
+    buckets = [r.adm_bucket for r in touched.select("adm_bucket").distinct().collect()]
+    admissions = touched.select(*ADMISSION)
+    points = (store.read().filter(F.col("adm_bucket").isin(buckets))
+              .join(admissions, ADMISSION, "left_semi"))
+    refreshed = answer(points, params)
+    kept = result.read(buckets).join(admissions, ADMISSION, "left_anti")
+    result.commit(kept.unionByName(refreshed), batch_id, buckets)
 
 
 def start_recovery_stream(spark: SparkSession, source_path: str, d_items: DataFrame,

@@ -151,7 +151,6 @@ class FolderTable:
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         (df.select(*columns, self.folder_of.alias("folder")).hint("rebalance", "folder")
          .write.partitionBy("folder").mode("errorifexists").parquet(path))
-        stored = T.StructType([*self.schema.fields, T.StructField("folder", T.IntegerType())])
-        filled = {r.folder for r in self.spark.read.schema(stored).parquet(path).select("folder").distinct().collect()}
+        filled = {f.rsplit("/", 2)[1] for f in self.spark.read.schema(self.schema).parquet(path).inputFiles()}
         # a folder without rows has no files; a batch that touches none is committed, too
-        self.log.append(batch_id, *[f"{f}={version if f in filled else ''}" for f in folders] or ["-1="])
+        self.log.append(batch_id, *[f"{f}={version if f'folder={f}' in filled else ''}" for f in folders] or ["-1="])

@@ -87,6 +87,31 @@ def test_alerts_stand_without_later_readings_and_read_points_once(spark, tmp_pat
     assert plan.count("FileScan parquet") == 1
 
 
+def test_touched_readings_are_joined_and_shuffled_once(spark):
+    from cohortkit.streaming.recovery import apply_readings, recovery_for
+
+    root, plans = fresh(spark, "recovery-once"), []
+    items = spark.createDataFrame([(200,)], "itemid long")
+    schema = "subject_id long, hadm_id long, itemid long, charttime timestamp_ntz, valuenum double"
+
+    def answer(points, params):
+        found = recovery_for(points, params)
+        found.collect()
+        plans.append(found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return found
+
+    # Made-up readings; those without an admission are stored, but have no recovery.
+    for batch, rows in enumerate([
+        [(1, 11, 200, t(12, 10), 90.0), (1, 11, 200, t(12, 14), 120.0), (2, 12, 200, t(12, 10), 90.0)],
+        [(1, 11, 200, t(12, 11), 101.0), (None, None, 200, t(12, 10), 90.0), (None, None, 200, t(12, 11), 120.0)],
+        [],
+    ]):
+        apply_readings(spark, spark.createDataFrame(rows, schema), batch, items, 100, f"{root}/store",
+                       f"{root}/out", answer=answer)
+    assert [tuple(r) for r in read_recovery(spark, f"{root}/out").collect()] == [(1, 11, t(12, 10), t(12, 11), 60)]
+    assert any("ReusedExchange" in line and "REPARTITION_BY_COL" in line for line in plans[1].splitlines()), plans[1]
+
+
 def test_merge_moves_an_event_from_community_to_hospital(spark):
     store = CohortStore(spark, fresh(spark, "merge"))
 
