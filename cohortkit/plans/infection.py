@@ -91,6 +91,7 @@ class SabCohort:
         self.reuse_intermediates = reuse_intermediates
         self._device_items = device_items
         self._bounds: dict[str, int] = {}
+        self._kept: list[DataFrame] = []
 
     def _reused(self, df: DataFrame) -> DataFrame:
         """Keep a small intermediate that several stages read (memory, spilling to disk;
@@ -99,14 +100,20 @@ class SabCohort:
         files may have changed since."""
         if self.reuse_intermediates:
             own = df.withColumn("_cohort", F.lit(uuid.uuid4().hex)).drop("_cohort")
-            return own.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(own.persist(StorageLevel.MEMORY_AND_DISK))
+            return own
         return df
 
+    def fill(self) -> None:
+        """Compute the kept index events and evidence now. Spark takes kept rows that aren't there
+        yet for huge, and then reads all charts once more to build a filter for them."""
+        if self.reuse_intermediates:
+            self.evidence.count()
+
     def release(self) -> None:
         """Drop the kept intermediates of this cohort."""
-        for name in ("index_events", "evidence"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        for df in self._kept:
+            df.unpersist()
 
     # -- dictionary bounds -------------------------------------------------------------
 
@@ -389,7 +396,8 @@ class SabCohort:
         in_stay = keys.join(stays, within, "left_semi")
         if spells is None:  # recovery is worked out for the admissions of these events alone
             readings = self.systolic_readings.join(in_stay.select(*ADMISSION).distinct(), ADMISSION, "left_semi")
-            spells = self.sustained(self.recovery_from(readings))
+            # Kept, since recovery reads them in two branches, and Spark would scan all charts for each.
+            spells = self.sustained(self.recovery_from(self._reused(readings)))
         inside = (F.col("sab_time").between(F.col("low_time"), F.col("recovery_time"))
                   & (minute_boundaries("sab_time", "recovery_time")
                      >= F.lit(self.params.min_remaining_min)))

@@ -173,6 +173,7 @@ class CohortStore:
             cohort = self.restricted(received, patients, folders)
             carried = stored.join(patients, "subject_id", "left_anti")
             touched = stored.join(patients, "subject_id", "left_semi")
+        cohort.fill()
         classified = classify_changes(touched, cohort.infection_cohort, MERGE_KEY).persist()
         try:
             counts = classified.agg(

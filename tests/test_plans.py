@@ -100,3 +100,18 @@ def test_asof_input_is_shuffled_once(spark, root, name):
     assert "isFinalPlan=true" in final
     assert any("ReusedExchange" in line and "REPARTITION_BY_COL" in line
                for line in final.splitlines()), final
+
+
+def test_cohort_scans_charts_once(spark, root):
+    """Recovery reads the kept readings of infected admissions in both of its branches, and
+    no filter is built from all charts."""
+    from cohortkit.plans.infection import SabCohort
+    from cohortkit.sources.tables import ClinicalTables
+
+    cohort = SabCohort(ClinicalTables(spark, f"{root}/sf0.001"))
+    cohort.fill()
+    plan = cohort.hypotension_at_index._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" in plan and "might_contain" not in plan
+    assert not [line for line in plan.splitlines() if " Relation [" in line and "valuenum" in line], plan
+    cohort.release()
+    assert not cohort.index_events.is_cached and not cohort.evidence.is_cached
